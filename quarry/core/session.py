@@ -44,13 +44,35 @@ def build_session(master: str = "local[8]", app: str = "quarry",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session settings that results depend on (time zone, non-ANSI casts)."""
+    """Pin the session settings that results depend on and ship this package to executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "false")
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``quarry`` importable in Python workers (once per SparkContext) via ``addPyFile``."""
+    sc = spark.sparkContext
+    if getattr(sc, "_quarry_shipped", False):
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    fd, zpath = tempfile.mkstemp(prefix="quarry-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in base:
+                continue
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    sc._quarry_shipped = True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing one only where none is set."""
     sc = spark.sparkContext
