@@ -123,3 +123,65 @@ def merge_in_batch_order(per_batch: DataFrame) -> dict[int, tuple[float, np.ndar
     """Fold per-batch summaries into one, batch after batch, as an incremental learner would."""
     merged = per_batch.groupBy("g", "i").applyInPandas(_merge_rows, _PARTIAL)
     return collect_summary(merged)
+
+
+def group_means(df: DataFrame, vec: str, group: str) -> dict[int, tuple[float, np.ndarray]]:
+    """``{group: (n, mean)}`` in one JVM aggregate; size is groups × d."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+    rows = df.select(F.col(group).cast("long").alias("_g"),
+                     array_to_vector(F.col(vec).cast("array<double>")).alias("_v")) \
+        .groupBy("_g").agg(Summarizer.mean(F.col("_v")).alias("m"), F.count(F.lit(1)).alias("n")).collect()
+    return {int(r["_g"]): (float(r["n"]), np.asarray(r["m"].toArray(), dtype=np.float64)) for r in rows}
+
+
+def within_scatter(df: DataFrame, vec: str, group: str, means: dict[int, tuple[float, np.ndarray]]) -> np.ndarray:
+    """Pooled within-group scatter ``Σ (x - μ_g)(x - μ_g)ᵀ``: one d×d partial per partition, summed by row."""
+    mu = {g: m for g, (_, m) in means.items()}
+    d = len(next(iter(mu.values())))
+
+    def run(it):
+        acc = np.zeros((d, d))
+        seen = False
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["_x"].to_numpy()).astype(np.float64)
+            centre = np.vstack([mu[int(g)] for g in pdf["_g"].to_numpy()])
+            xc = x - centre
+            acc += xc.T @ xc
+            seen = True
+        if seen:
+            yield pd.DataFrame({"i": np.arange(d, dtype=np.int32), "row": list(acc)})
+
+    def add_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["row"]]), axis=0)
+        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "row": [total]})
+
+    parts = df.select(F.col(group).cast("long").alias("_g"), F.col(vec).cast("array<double>").alias("_x")) \
+        .mapInPandas(run, "i int, row array<double>")
+    rows = parts.groupBy("i").applyInPandas(add_rows, "i int, row array<double>").collect()
+    out = np.zeros((d, d))
+    for r in rows:
+        out[r["i"]] = np.asarray(r["row"], dtype=np.float64)
+    return out
+
+
+def fold_batches(means: dict[int, tuple[float, np.ndarray]], within: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Merge batch summaries in batch order (Chan et al.), given their pooled within-batch scatter.
+
+    The within-batch parts add up whatever the order; the between-batch
+    correction is applied batch after batch, as an incremental learner does.
+    """
+    n, mean, scatter = 0.0, None, within.copy()
+    for b in sorted(means):
+        nb, mb = means[b]
+        if mean is None:
+            n, mean = nb, mb.copy()
+            continue
+        nn = n + nb
+        dlt = mb - mean
+        scatter += np.outer(dlt, dlt) * (n * nb / nn)
+        mean = mean + dlt * (nb / nn)
+        n = nn
+    return n, mean, scatter
