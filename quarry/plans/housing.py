@@ -70,7 +70,7 @@ def fit_preparation(train: DataFrame) -> tuple[PipelineModel, list[str]]:
 def forest(n_trees: int, max_features: int, bootstrap: bool, seed: int = SEED) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=int(n_trees),
                                  featureSubsetStrategy=str(int(max_features)), bootstrap=bool(bootstrap),
-                                 maxDepth=12, seed=seed, subsamplingRate=1.0)
+                                 maxDepth=10, seed=seed, subsamplingRate=1.0)
 
 
 def _errors(pred: DataFrame) -> DataFrame:
