@@ -24,7 +24,7 @@ def _chunk_steps(gamma: float) -> int:
 
 
 def discounted_returns(df: DataFrame, episode: str, order: str, reward: str, gamma: float,
-                       out: str = "discounted_return") -> DataFrame:
+                       out: str = "discounted_return", chunk_steps: int | None = None) -> DataFrame:
     """``G = r + γ·G(next logged step)`` within each episode; the last logged step has ``G = r``.
 
     Episodes are cut into chunks of bounded length by ``order div C``. Inside a
@@ -38,7 +38,7 @@ def discounted_returns(df: DataFrame, episode: str, order: str, reward: str, gam
     r = F.coalesce(F.col(reward).cast("double"), F.lit(0.0))
     if g == 0.0:
         return df.withColumn(out, r)
-    c = _chunk_steps(g)
+    c = chunk_steps or _chunk_steps(g)
     x = df.withColumn("_r", r).withColumn("_chunk", F.floor(F.col(order) / F.lit(c)).cast("long"))
     w_idx = Window.partitionBy(episode, "_chunk").orderBy(order)
     x = x.withColumn("_idx", (F.row_number().over(w_idx) - 1).cast("double"))
