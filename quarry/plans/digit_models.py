@@ -343,3 +343,83 @@ def digit_mlp(spark: SparkSession, root: str) -> DataFrame:
     out = model.transform(test)
     return out.select("image_id", "label", F.col("prediction").cast("int").alias("predicted"),
                       F.array_max(vector_to_array("probability")).alias("probability"))
+
+
+# ---------------------------------------------------------------- kernel PCA
+
+KERNEL_GRID = [("rbf", 0.02), ("rbf", 0.05), ("sigmoid", 0.001)]
+KPCA_LANDMARKS = 200
+KPCA_COMPONENTS = 20
+
+
+def _landmark_map(df: DataFrame, kind: str, gamma: float, landmarks: np.ndarray, out: str) -> DataFrame:
+    """Kernel similarities to the landmarks, normalised by K_LL^(-1/2) (Nyström features)."""
+    lm = landmarks
+    if kind == "rbf":
+        d2 = (lm * lm).sum(1)[:, None] + (lm * lm).sum(1)[None, :] - 2 * lm @ lm.T
+        kll = np.exp(-gamma * np.maximum(d2, 0))
+    else:
+        kll = np.tanh(gamma * lm @ lm.T + 1.0)
+    u, s, vt = np.linalg.svd(kll)
+    norm = (u / np.sqrt(np.maximum(s, 1e-12))) @ vt
+
+    @F.pandas_udf("array<double>")
+    def kmap(col: pd.Series) -> pd.Series:
+        if len(col) == 0:
+            return pd.Series([], dtype=object)
+        x = np.vstack(col.to_numpy()).astype(np.float64)
+        if kind == "rbf":
+            d2x = (x * x).sum(1)[:, None] + (lm * lm).sum(1)[None, :] - 2 * x @ lm.T
+            k = np.exp(-gamma * np.maximum(d2x, 0))
+        else:
+            k = np.tanh(gamma * x @ lm.T + 1.0)
+        return pd.Series(list(k @ norm))
+
+    return df.withColumn(out, kmap(F.col("x")))
+
+
+def _projector(basis: np.ndarray, mean: np.ndarray):
+    @F.pandas_udf("array<double>")
+    def project(col: pd.Series) -> pd.Series:
+        if len(col) == 0:
+            return pd.Series([], dtype=object)
+        zz = np.vstack(col.to_numpy()) - mean
+        return pd.Series(list(zz @ basis))
+    return project
+
+
+def digit_kernel_pca(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel PCA (landmark approximation) per kernel setting and its pre-image reconstruction error.
+
+    For each kernel, 200 training images chosen by keyed hash are the
+    landmarks; the 20 leading components of the landmark features are kept,
+    and a ridge map from component scores back to pixels (the pre-image) is
+    fitted from the joint moments of scores and pixels. Reports the explained
+    share of the kept components and the mean squared pre-image error per pixel.
+    """
+    from ..core.moments import scatter_summary
+    t = dg.images(spark, root).withColumn("x", F.transform("pixels", lambda v: v.cast("double") / 255.0)) \
+        .select("image_id", "x").cache()
+    picked = t.withColumn("_u", uniform(SEED, "image_id", F.lit("landmark"))).orderBy("_u").limit(KPCA_LANDMARKS) \
+        .select("x").collect()
+    lm = np.vstack([np.asarray(r["x"], dtype=np.float64) for r in picked])
+    rows = []
+    for kind, gamma in KERNEL_GRID:
+        z = _landmark_map(t, kind, gamma, lm, "z").cache()
+        n, mz, sz = scatter_summary(z, "z")[0]
+        vals, vecs = dc.eigen_desc(sz / max(n - 1, 1))
+        k = min(KPCA_COMPONENTS, len(vals))
+        basis = vecs[:, :k]
+        explained = float(np.sum(np.maximum(vals[:k], 0)) / max(np.sum(np.maximum(vals, 0)), 1e-300))
+
+        joint = z.withColumn("c", _projector(basis, mz)(F.col("z"))).select(F.concat("c", "x").alias("cx"))
+        n2, m2, s2 = scatter_summary(joint, "cx")[0]
+        scc, scx = s2[:k, :k], s2[:k, k:]
+        w = np.linalg.solve(scc + 1e-3 * np.eye(k), scx)
+        sxx = s2[k:, k:]
+        resid = np.trace(sxx) - 2 * np.sum(w * scx) + np.sum(w * (scc @ w))
+        mse = float(resid / (n2 * sxx.shape[0]))
+        rows.append((kind, float(gamma), k, explained, mse))
+        z.unpersist()
+    return spark.createDataFrame(rows, "kernel string, gamma double, n_components int, explained_ratio double, "
+                                       "preimage_mse double")
