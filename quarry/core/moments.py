@@ -60,6 +60,14 @@ def _partials(df: DataFrame, vec: str, group: str | None, dim: int | None, batch
     return src.mapInPandas(reduce_part, _PARTIAL)
 
 
+ROW_BLOCK = 64
+
+
+def _merge_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merge the partials of every row index in one block of the scatter matrix."""
+    return pd.concat([_merge_rows(sub) for _, sub in pdf.groupby("i", sort=True)], ignore_index=True)
+
+
 def _merge_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("part", kind="stable")
     n = 0.0
@@ -87,11 +95,14 @@ def merge_partials(partials: DataFrame, keep_part: bool = False) -> DataFrame:
     n_parts = level.select("part").distinct().count()
     while n_parts > FAN_IN:
         level = level.withColumn("part", (F.col("part") / F.lit(FAN_IN)).cast("long")) \
-            .groupBy("g", "part", "i").applyInPandas(_merge_rows, _PARTIAL)
+            .withColumn("_ib", (F.col("i") / F.lit(ROW_BLOCK)).cast("int")) \
+            .groupBy("g", "part", "_ib").applyInPandas(_merge_block, _PARTIAL)
         n_parts = (n_parts + FAN_IN - 1) // FAN_IN
     if keep_part:
         return level
-    return level.withColumn("part", F.lit(0).cast("long")).groupBy("g", "i").applyInPandas(_merge_rows, _PARTIAL)
+    return level.withColumn("part", F.lit(0).cast("long")) \
+        .withColumn("_ib", (F.col("i") / F.lit(ROW_BLOCK)).cast("int")) \
+        .groupBy("g", "_ib").applyInPandas(_merge_block, _PARTIAL)
 
 
 def collect_summary(merged: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
@@ -121,7 +132,8 @@ def batch_summaries(df: DataFrame, vec: str, batch: str) -> DataFrame:
 
 def merge_in_batch_order(per_batch: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Fold per-batch summaries into one, batch after batch, as an incremental learner would."""
-    merged = per_batch.groupBy("g", "i").applyInPandas(_merge_rows, _PARTIAL)
+    merged = per_batch.withColumn("_ib", (F.col("i") / F.lit(ROW_BLOCK)).cast("int")) \
+        .groupBy("g", "_ib").applyInPandas(_merge_block, _PARTIAL)
     return collect_summary(merged)
 
 
@@ -152,18 +164,37 @@ def within_scatter(df: DataFrame, vec: str, group: str, means: dict[int, tuple[f
             acc += xc.T @ xc
             seen = True
         if seen:
-            yield pd.DataFrame({"i": np.arange(d, dtype=np.int32), "row": list(acc)})
-
-    def add_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["row"]]), axis=0)
-        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "row": [total]})
+            yield from _row_blocks(acc)
 
     parts = df.select(F.col(group).cast("long").alias("_g"), F.col(vec).cast("array<double>").alias("_x")) \
-        .mapInPandas(run, "i int, row array<double>")
-    rows = parts.groupBy("i").applyInPandas(add_rows, "i int, row array<double>").collect()
-    out = np.zeros((d, d))
+        .mapInPandas(run, _BLOCK_SCHEMA)
+    return sum_row_blocks(parts, d, d)
+
+
+_BLOCK_SCHEMA = "ib int, rows array<double>"
+
+
+def _row_blocks(acc: np.ndarray):
+    """A dense partial split into blocks of ROW_BLOCK rows, one record per block."""
+    out = {"ib": [], "rows": []}
+    for b in range(0, acc.shape[0], ROW_BLOCK):
+        out["ib"].append(b // ROW_BLOCK)
+        out["rows"].append(acc[b:b + ROW_BLOCK].ravel())
+    yield pd.DataFrame(out).astype({"ib": "int32"})
+
+
+def sum_row_blocks(parts: DataFrame, n_rows: int, n_cols: int) -> np.ndarray:
+    """Sum per-partition dense partials block by block on executors; the driver gets one n_rows×n_cols matrix."""
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum(np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["rows"]]), axis=0)
+        return pd.DataFrame({"ib": [int(pdf["ib"].iloc[0])], "rows": [total]})
+
+    rows = parts.groupBy("ib").applyInPandas(add, _BLOCK_SCHEMA).collect()
+    out = np.zeros((n_rows, n_cols))
     for r in rows:
-        out[r["i"]] = np.asarray(r["row"], dtype=np.float64)
+        b = int(r["ib"]) * ROW_BLOCK
+        block = np.asarray(r["rows"], dtype=np.float64).reshape(-1, n_cols)
+        out[b:b + len(block)] = block
     return out
 
 

@@ -28,7 +28,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     if not keys:
         out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs, n_buckets, names)
         return out.drop("_g")
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()).persist()
     cuts = [i / n_buckets for i in range(1, n_buckets)]
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -36,7 +36,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     stats = maybe_broadcast(stats)
     bucketed = vals.join(stats.select(*keys, "_bounds"), on=keys, how="inner") \
         .withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))) \
-        .drop("_bounds")
+        .drop("_bounds").persist()
     bcounts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bcounts = bcounts.withColumn("_start", F.coalesce(F.sum("_c").over(wb), F.lit(0)))

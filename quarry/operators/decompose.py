@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..core.moments import fold_batches, group_means, scatter_summary, within_scatter
+from ..core.moments import (_BLOCK_SCHEMA, _row_blocks, fold_batches, group_means, scatter_summary,
+                            sum_row_blocks, within_scatter)
 
 
 def eigen_desc(sym: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,18 +111,10 @@ def _sketch_product(df: DataFrame, vec: str, mean: np.ndarray, basis: np.ndarray
             acc += x.T @ (x @ basis)
             seen = True
         if seen:
-            yield pd.DataFrame({"i": np.arange(d, dtype=np.int32), "row": list(acc)})
-
-    def add_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum(np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["row"]]), axis=0)
-        return pd.DataFrame({"i": [int(pdf["i"].iloc[0])], "row": [total]})
-
-    parts = df.select(vec).mapInPandas(run, "i int, row array<double>")
-    summed = parts.groupBy("i").applyInPandas(add_rows, "i int, row array<double>").collect()
-    out = np.zeros((d, l))
-    for r in summed:
-        out[r["i"]] = np.asarray(r["row"], dtype=np.float64)
-    return out
+            yield from _row_blocks(acc)
+
+    parts = df.select(vec).mapInPandas(run, _BLOCK_SCHEMA)
+    return sum_row_blocks(parts, d, l)
 
 
 def randomized_pca(df: DataFrame, vec: str, k: int, seed: int, oversample: int = 20, power_iter: int = 6) -> PCAResult:

@@ -200,8 +200,9 @@ def state_distribution(steps: DataFrame, n_steps: int, end_state: int = -1) -> D
     matrix = F.broadcast(m.unionByName(stay).cache())
     outs = []
     for k in range(1, n_steps + 1):
+        # The distribution has one row per state: cache each step so the next one starts from it.
         dist = dist.join(matrix, "state").groupBy("to").agg(F.sum(F.col("p") * F.col("prob")).alias("p")) \
-            .withColumnRenamed("to", "state").checkpoint(eager=True)
+            .withColumnRenamed("to", "state").coalesce(1).cache()
         outs.append(dist.select(F.lit(k).alias("step"), "state", "p"))
     res = outs[0]
     for o in outs[1:]:

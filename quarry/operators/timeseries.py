@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..core.keyed import maybe_broadcast
@@ -56,30 +56,38 @@ def running_totals(df: DataFrame, series: str, ts: str, value: str) -> DataFrame
         "running_mean", F.when(F.col("running_count") > 0, F.col("running_sum") / F.col("running_count")))
 
 
-def lag_frames(pos_df: DataFrame, series: str, ts: str, value: str, n_back: int) -> DataFrame:
+CHUNK = 100_000
+
+
+def _with_halo(pos_df: DataFrame, before: int, after: int, chunk: int) -> DataFrame:
+    """Tag rows with their position chunk, copying the first ``before`` rows of a chunk into the
+    previous chunk and the last ``after`` rows into the next, so a bounded window never crosses chunks."""
+    c = F.floor(F.col("pos") / chunk)
+    r = F.col("pos") - c * chunk
+    owners = F.array(c)
+    if before:
+        owners = F.when(r < before, F.concat(owners, F.array(c - 1))).otherwise(owners)
+    if after:
+        owners = F.when(r >= chunk - after, F.concat(owners, F.array(c + 1))).otherwise(owners)
+    return pos_df.withColumn("_own", c).withColumn("_chunk", F.explode(owners)).filter(F.col("_chunk") >= 0)
+
+
+def lag_frames(pos_df: DataFrame, series: str, ts: str, value: str, n_back: int, chunk: int = CHUNK) -> DataFrame:
     """``[v(p), v(p-1), …, v(p-n_back)]`` per row by position; missing positions give null."""
-    k = F.explode(F.sequence(F.lit(0), F.lit(n_back))).alias("_k")
-    sent = pos_df.select(series, ts, "pos", value, k).withColumn("_target", F.col("pos") + F.col("_k"))
-    got = sent.groupBy(series, "_target").agg(
-        F.collect_list(F.struct("_k", F.col(value).alias("_v"))).alias("_e"),
-        F.max(F.when(F.col("_k") == 0, F.col(ts))).alias(ts))
-    got = got.filter(F.col(ts).isNotNull())
-    frame = F.transform(F.sequence(F.lit(0), F.lit(n_back)),
-                        lambda j: F.element_at(F.filter("_e", lambda e: e["_k"] == j), 1)["_v"])
-    return got.select(series, ts, frame.alias("frame"))
-
-
-def sliding_windows(pos_df: DataFrame, series: str, ts: str, value: str, width: int) -> DataFrame:
+    x = _with_halo(pos_df.select(series, ts, "pos", value), 0, n_back, chunk)
+    w = Window.partitionBy(series, "_chunk").orderBy("pos")
+    frame = F.array(F.col(value), *[F.lag(value, k).over(w) for k in range(1, n_back + 1)])
+    return x.withColumn("frame", frame).filter(F.col("_own") == F.col("_chunk")).select(series, ts, "frame")
+
+
+def sliding_windows(pos_df: DataFrame, series: str, ts: str, value: str, width: int, chunk: int = CHUNK) -> DataFrame:
     """Windows of ``width`` values and the same window one step ahead, per start position."""
-    span = width + 1
-    k = F.explode(F.sequence(F.lit(0), F.lit(width))).alias("_k")
-    sent = pos_df.select(series, ts, "pos", value, k).withColumn("_start", F.col("pos") - F.col("_k"))
-    grp = sent.filter(F.col("_start") >= 0).groupBy(series, "_start").agg(
-        F.array_sort(F.collect_list(F.struct("_k", F.col(value).alias("_v")))).alias("_e"),
-        F.max(F.when(F.col("_k") == 0, F.col(ts))).alias("start_ts"))
-    full = grp.filter(F.size("_e") == span)
+    x = _with_halo(pos_df.select(series, ts, "pos", value), width, 0, chunk)
+    w = Window.partitionBy(series, "_chunk").orderBy("pos").rowsBetween(0, width)
+    x = x.withColumn("_e", F.collect_list(F.struct(F.col(value).alias("_v"))).over(w))
+    full = x.filter((F.col("_own") == F.col("_chunk")) & (F.size("_e") == width + 1))
     vals = F.transform("_e", lambda e: e["_v"])
-    return full.select(series, F.col("_start").alias("start_pos"), "start_ts",
+    return full.select(series, F.col("pos").alias("start_pos"), F.col(ts).alias("start_ts"),
                        F.slice(vals, 1, width).alias("inputs"), F.slice(vals, 2, width).alias("targets"))
 
 

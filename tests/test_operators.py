@@ -186,3 +186,23 @@ def test_lasso_soft_thresholds_an_orthogonal_design():
     c = np.eye(3)
     r = np.array([0.5, -0.05, -0.3])
     assert np.allclose(lasso_cd(c, r, 0.1), [0.4, 0.0, -0.2])
+
+
+def test_windows_and_lags_cross_chunks(spark):
+    t0 = dt.datetime(2023, 1, 1)
+    rows = [(1, t0 + dt.timedelta(minutes=i), float(i) if i % 7 else None) for i in range(60)] + [(2, t0, 5.0)]
+    pos = tsr.with_positions(spark.createDataFrame(rows, "sid long, ts timestamp, value double"), "sid", "ts").cache()
+    lags = {(r["sid"], r["ts"]): r["frame"] for r in tsr.lag_frames(pos, "sid", "ts", "value", 3, chunk=8).collect()}
+    vals = [r[2] for r in rows[:60]]
+    for i in range(60):
+        want = [vals[i - k] if i - k >= 0 else None for k in range(4)]
+        assert lags[(1, t0 + dt.timedelta(minutes=i))] == want
+    assert lags[(2, t0)] == [5.0, None, None, None]
+    nn = pos.filter(F.col("value").isNotNull())
+    nn = tsr.with_positions(nn.drop("pos"), "sid", "ts")
+    win = tsr.sliding_windows(nn, "sid", "ts", "value", 5, chunk=8).toPandas()
+    clean = [v for v in vals if v is not None]
+    assert len(win) == len(clean) - 5
+    for _, r in win.iterrows():
+        p = int(r["start_pos"])
+        assert list(r["inputs"]) == clean[p:p + 5] and list(r["targets"]) == clean[p + 1:p + 6]
