@@ -198,17 +198,18 @@ def state_distribution(steps: DataFrame, n_steps: int, end_state: int = -1) -> D
         .union(F.broadcast(steps.sparkSession.range(1).select(F.lit(end_state).alias("state")))).distinct()
     stay = everything.join(sources, "state", "left_anti").select("state", F.col("state").alias("to"), F.lit(1.0).alias("prob"))
     matrix = F.broadcast(m.unionByName(stay).cache())
-    outs = []
+    # The distribution and the step matrix are state-space sized, independent of the log's length.
+    spark = steps.sparkSession
+    schema = "step int, state int, p double"
+    rows = []
     for k in range(1, n_steps + 1):
-        # The distribution has one row per state: cache each step so the next one starts from it.
-        dist = dist.join(matrix, "state").groupBy("to").agg(F.sum(F.col("p") * F.col("prob")).alias("p")) \
-            .withColumnRenamed("to", "state").coalesce(1).cache()
-        outs.append(dist.select(F.lit(k).alias("step"), "state", "p"))
-    res = outs[0]
-    for o in outs[1:]:
-        res = res.unionByName(o)
-    return res.filter(F.col("p") > 0).select(F.col("step").cast("int"), F.col("state").cast("int"),
-                                             F.col("p").alias("probability"))
+        # One row per state: each step is computed from the materialised previous one.
+        step_rows = dist.join(matrix, "state").groupBy("to").agg(F.sum(F.col("p") * F.col("prob")).alias("p")) \
+            .collect()
+        rows += [(k, int(r["to"]), float(r["p"])) for r in step_rows]
+        dist = spark.createDataFrame([(int(r["to"]), float(r["p"])) for r in step_rows], "state int, p double")
+    res = spark.createDataFrame(rows, schema)
+    return res.filter(F.col("p") > 0).select("step", "state", F.col("p").alias("probability"))
 
 
 def episode_summary(steps: DataFrame) -> DataFrame:
