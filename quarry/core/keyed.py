@@ -32,7 +32,7 @@ def uniform_sql(seed, *exprs: str) -> str:
 
 
 def hashed_int(seed: int, *cols, modulus: int) -> Column:
-    """A fast integer draw in [0, modulus) from xxhash64, for draws no SQL oracle repeats."""
+    """A fast integer draw in [0, modulus) from xxhash64, for draws no SQL engine needs to repeat."""
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(modulus))
 
 
