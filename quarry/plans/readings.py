@@ -9,7 +9,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ..core.keyed import maybe_broadcast
@@ -42,7 +41,8 @@ def readings_merge(spark: SparkSession, root: str) -> DataFrame:
         .write.mode("overwrite").parquet(job_path(spark, "readings_merge", "faults"))
     out = merged(spark, root)
     target = job_path(spark, "readings_merge", "clean")
-    out.repartition(SERIES).write.mode("overwrite").parquet(target)
+    # The merge already hash-partitions by (series, ts), which stays balanced when one series dominates.
+    out.sortWithinPartitions(SERIES, "ts").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -220,8 +220,10 @@ def readings_forecast(spark: SparkSession, root: str) -> DataFrame:
     z = win.select(F.col(SERIES).alias("g"),
                    F.concat("inputs", F.slice("targets", WINDOW, 1)).alias("z"))
     merged_rows = merge_partials(_partials(z, "z", "g", None, None))
-    w_last = Window.partitionBy(SERIES).orderBy(F.col("pos").desc())
-    last = pos.withColumn("_r", F.row_number().over(w_last)).filter(F.col("_r") <= WINDOW) \
+    # The last 20 values of each series by position: a per-series maximum (partial aggregation, so a
+    # dominant series costs one row per task) and a filter, never a whole-series window.
+    tail_start = pos.groupBy(SERIES).agg((F.max("pos") - WINDOW + 1).alias("_from"))
+    last = pos.join(maybe_broadcast(tail_start), SERIES).filter(F.col("pos") >= F.col("_from")) \
         .groupBy(SERIES).agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_l")) \
         .select(F.col(SERIES).alias("g"), F.transform("_l", lambda e: e["value"]).alias("last"))
     rows = merged_rows.join(maybe_broadcast(last), "g", "inner")
