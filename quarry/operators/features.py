@@ -15,7 +15,7 @@ import re
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -241,5 +241,4 @@ def pipeline_of(*stages) -> PipelineModel:
 
 
 __all__ = ["FillValues", "LevelIndicators", "StandardizeArray", "NystroemRBF", "fit_tabular_prep",
-           "fit_standardizer", "fit_nystroem", "exact_medians", "modes", "sorted_levels", "pipeline_of",
-           "Estimator", "Model", "Pipeline"]
+           "fit_standardizer", "fit_nystroem", "exact_medians", "modes", "sorted_levels", "pipeline_of"]
