@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..core.session import fresh_path
 from ..sources.tables import read_table
-from . import language, lines, mixture, packing, quality
+from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, vectors
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -69,3 +69,34 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     pieces = packing.token_pieces(read_table(spark, root, "documents", ["doc_id", "text"]), path)
     digests = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packing.pack(digests)
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups among all embedding vectors."""
+    found = vectors.similar_vectors(read_table(spark, root, "embeddings", ["vec_id", "embedding"]))
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it stays to an edited copy and to the next document."""
+    found = fingerprints.compare_with_edited(read_table(spark, root, "documents", ["doc_id", "text"]))
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), fingerprints.fingerprint(F.col("spots")).alias("fingerprint"),
+        fingerprints.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest of the known ones, and all spans."""
+    found = stored(secretscan.candidates(read_table(spark, root, "documents", ["doc_id", "text"])), "secret-candidates")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secretscan.KINDS]
+    return secretscan.find_secrets(found).select("doc_id", *counts[:3], F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"), counts[3])
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    found = maintext.with_main_text(pages, maintext.fit_page_model(pages))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
