@@ -118,12 +118,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
         for batch in batches:
             for first, raws in words.chunks(batch["text"]):
                 out = []
-                for doc_id, ids in zip(batch["doc_id"].iloc[first : first + len(raws)], tokenizer(raws)):
+                for doc_id, ids in zip(batch["id"].iloc[first : first + len(raws)], tokenizer(raws)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     out += [(doc_id, k, a, min(length, len(ids) - a), ids[a : a + length].tobytes()) for k, a in enumerate(range(0, len(ids), length))]
-                yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+                yield pd.DataFrame(out, columns=["id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
+    # Ids pass through Python as text: pandas would round large ones next to a null.
+    pieces = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(cut, "id string, piece int, start long, length long, ids binary")
+    return pieces.select(F.col("id").cast("long").alias("doc_id"), "piece", "start", "length", "ids")
 
 
 def best_fit(counts: dict[int, int], length: int) -> pd.DataFrame:

@@ -12,16 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..core.session import fresh_path
 from ..sources.tables import read_table
-from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, vectors
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared folder of ``spark.checkpoint.dir``, so that later steps read it instead of making it again."""
-    path = fresh_path(df.sparkSession, "llm", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, shingles, vectors
+from .storage import stored
 
 
 def fold(key: str, folds: int) -> Column:
@@ -100,3 +93,8 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
     found = maintext.with_main_text(pages, maintext.fit_page_model(pages))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles, directly or through others."""
+    return shingles.similar_documents(read_table(spark, root, "documents", ["doc_id", "text"]))

@@ -97,10 +97,12 @@ def candidates(docs: DataFrame) -> DataFrame:
                         found.append({"start": m.start(), "end": m.end(), "group": f"{result[0]}:{length_class(m.end() - m.start())}", "p": result[1]})
                 known.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
                 tested.append(found)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "known": known, "tested": tested})
+            yield pd.DataFrame({"id": batch["id"], "known": known, "tested": tested})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        scan, "doc_id long, known array<struct<start: int, kind: int, end: int>>, tested array<struct<start: int, end: int, `group`: string, p: double>>")
+    # Ids pass through Python as text: pandas would round large ones next to a null.
+    found = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(
+        scan, "id string, known array<struct<start: int, kind: int, end: int>>, tested array<struct<start: int, end: int, `group`: string, p: double>>")
+    return found.select(F.col("id").cast("long").alias("doc_id"), "known", "tested")
 
 
 def thresholds(histogram: dict[str, np.ndarray], false_share: float = 0.05) -> dict[str, float]:

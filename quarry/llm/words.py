@@ -100,9 +100,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterato
             found = np.sort(runs[a : b - width + 1])
             yield found[np.concatenate([[True], found[1:] != found[:-1]])]
         elif b > a:
-            total = np.uint64(b - a)
-            for k in range(b - a):
-                total = total + words[a + k] * factors[k]
-            yield mix(np.array([total ^ np.uint64(_BASE)], dtype=np.uint64))
+            run = words[a:b] * np.array(factors[: b - a], dtype=np.uint64)
+            yield mix(run.sum(keepdims=True) ^ np.uint64(b - a))
         else:
             yield np.zeros(0, dtype=np.uint64)
