@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from . import words
 from .components import connected_components
+from .grouped import map_groups
 from .sigtree import bitmap, candidate_pairs
 from .storage import stored
 
@@ -129,22 +130,21 @@ def _candidates(members: DataFrame, percent: int, nearest_only: bool) -> DataFra
     everywhere = F.col("set_id") == F.col("first.set_id") if nearest_only else F.col("component") != F.col("first.component")
     part = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "parts").cast("int")))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["lowest", "set_id"])
-        ids, component = rows["set_id"].to_numpy(), rows["component"].to_numpy()
-        i, j = candidate_pairs(rows["bitmap"].tolist(), rows["size"].to_numpy(), percent)
+    def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        ids, component = rows["set_id"], rows["component"]
+        i, j = candidate_pairs(list(rows["bitmap"]), rows["size"], percent)
         apart = component[i] != component[j]
         i, j = i[apart], j[apart]
-        if nearest_only:
+        if nearest_only and len(i):
             i, j = np.maximum(i, j), np.minimum(i, j)
             order = np.lexsort((-j, i))
             i, j = i[order], j[order]
-            first = np.concatenate([[True], i[1:] != i[:-1]])[: len(i)]
+            first = np.concatenate([[True], i[1:] != i[:-1]])
             i, j = i[first], j[first]
-        return pd.DataFrame({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+        return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
 
     rows = placed.select("group", F.explode(part).alias("part"), "set_id", "component", "size", "lowest", "bitmap")
-    return rows.groupBy("group", "part").applyInPandas(compare, "a long, b long").distinct()
+    return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long").distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -168,13 +168,15 @@ def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                     out.append((key, found.tobytes()))
             yield pd.DataFrame(out, columns=["set_id", "shingles"])
 
-    def similar(rows: pd.DataFrame) -> pd.DataFrame:
-        a, b = (np.frombuffer(x, dtype=np.uint64) for x in rows.drop_duplicates("set_id")["shingles"])
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        return rows[["a", "b"]].head(int(100 * common >= percent * (len(a) + len(b) - common)))
+    def similar(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        a, b = (np.frombuffer(rows["shingles"][k], dtype=np.uint64) for k in (0, -1))  # sorted by set_id; copies may repeat
+        both = np.sort(np.concatenate([a, b]))
+        common = int((both[1:] == both[:-1]).sum())
+        n = int(100 * common >= percent * (len(a) + len(b) - common))
+        return rows["a"][:n], rows["b"][:n]
 
     found = docs.select("text").mapInPandas(sets, "set_id long, shingles binary")
-    return ends.join(found, "set_id").groupBy("a", "b").applyInPandas(similar, "a long, b long")
+    return map_groups(ends.join(found, "set_id"), ["a", "b"], ["set_id"], similar, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .grouped import map_groups
 
 
 @dataclass(frozen=True)
@@ -93,15 +94,15 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, hashing: CrossPolyto
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     met = placed.select("first_id", "bucket", "part", other.alias("other")).select("first_id", "bucket", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("first_id")
-        unit, ids = _unit(rows["embedding"]), rows["first_id"].to_numpy()
+    def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        unit, ids = _unit(rows["embedding"]), rows["first_id"]
         linked = unit @ unit.T >= least
         np.fill_diagonal(linked, False)
-        part = rows["part"].to_numpy()
-        if rows["low"].iloc[0] != rows["high"].iloc[0]:
-            linked &= part[:, None] != part
-        here, keys = rows["bucket"].iloc[0], np.stack(rows["buckets"])
+        if rows["low"][0] != rows["high"][0]:
+            linked &= rows["part"][:, None] != rows["part"]
+        if not linked.any():
+            return ids[:0], ids[:0], ids[:0]
+        here, keys = rows["bucket"][0], np.stack(rows["buckets"])
         counted = linked.copy()  # a pair counts in the first bucket that both are in
         place = np.arange(len(keys[0])) // (1 + hashing.rotations)
         table = place[(keys[0] == here).argmax()]
@@ -115,9 +116,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, hashing: CrossPolyto
                 break
             group = smaller
         found = linked.any(axis=1)
-        return pd.DataFrame({"first_id": ids, "links": counted @ rows["copies"].to_numpy(), "near": group})[found]
+        return ids[found], (counted @ rows["copies"])[found], group[found]
 
-    links = met.join(hashed, "first_id").groupBy("bucket", "low", "high").applyInPandas(compare, "first_id long, links long, near long").checkpoint()
+    links = map_groups(met.join(hashed, "first_id"), ["bucket", "low", "high"], ["first_id"], compare, "first_id long, links long, near long").checkpoint()
     groups = connected_components(links.select(F.col("first_id").alias("a"), F.col("near").alias("b")))
     found = (classes.select("key", "first_id", "copies").join(links.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left")
              .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left"))
@@ -126,7 +127,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, hashing: CrossPolyto
         F.coalesce("component", "first_id", "vec_id").alias("component_id")).select("vec_id", (F.col("others") + F.col("same")).alias("n_links"), "component_id")
 
 
-def _unit(vectors: pd.Series) -> np.ndarray:
+def _unit(vectors: pd.Series | np.ndarray) -> np.ndarray:
     rows = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
