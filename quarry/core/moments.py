@@ -105,6 +105,14 @@ def merge_partials(partials: DataFrame, keep_part: bool = False) -> DataFrame:
         .groupBy("g", "_ib").applyInPandas(_merge_block, _PARTIAL)
 
 
+def merge_in_tree(partials: DataFrame, keys: list[str], n_parts: int, merge, schema: str) -> DataFrame:
+    """Merge one row per key and partition (column ``part``) a few at a time, until one is left per key."""
+    while n_parts > 1:
+        partials = partials.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy(*keys, "part").applyInPandas(merge, schema)
+        n_parts = -(-n_parts // FAN_IN)
+    return partials
+
+
 def collect_summary(merged: DataFrame) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Driver-side ``{group: (n, mean, scatter)}``; the size is groups × d², independent of rows."""
     out: dict = {}

@@ -129,7 +129,7 @@ def _bellman_rounds(model: pd.DataFrame, gamma: float, tol: float, max_iter: int
 
 
 def q_iteration(model: DataFrame, gamma: float, tol: float = 1e-9, max_iter: int = 10_000,
-                checkpoint_every: int = 50, max_local_rows: int = 5_000_000) -> DataFrame:
+                checkpoint_every: int = 50) -> DataFrame:
     """Synchronous value iteration over an estimated model until no Q changes by more than ``tol``.
 
     The model has one row per (state, action, next_state) seen, so its size is
@@ -139,9 +139,6 @@ def q_iteration(model: DataFrame, gamma: float, tol: float = 1e-9, max_iter: int
     one round.
     """
     spark = model.sparkSession
-    n_rows = model.count()
-    if n_rows > max_local_rows:
-        raise ValueError(f"model of {n_rows} rows is larger than one task should hold")
     m = model.select("state", "action", "next_state", "probability", "mean_reward", "terminal_share") \
         .coalesce(1).cache()
     q = None

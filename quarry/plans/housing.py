@@ -14,7 +14,7 @@ import math
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ from ..operators import features as fe
 from ..operators import models as mo
 from ..operators import sgd
 from ..operators.split import id_hash_test, stratified_split
+from ..sources.tables import table_identity
 from . import districts as ds
 
 SEED = 42
@@ -92,17 +93,19 @@ def housing_value_model(spark: SparkSession, root: str) -> DataFrame:
     x = prep.transform(train).cache()
     rf = forest(80, 6, False).fit(x)
     model = fe.pipeline_of(prep, rf)
-    model.write().overwrite().save(job_path(spark, "housing_value_model", "model"))
+    learned_from = table_identity(spark, root, "districts")
+    model.write().overwrite().save(job_path(spark, "housing_value_model", learned_from, "model"))
     pt = model.transform(test).cache()
     pt.select("district_id", "prediction").write.mode("overwrite") \
-        .parquet(job_path(spark, "housing_value_model", "test_predictions"))
+        .parquet(job_path(spark, "housing_value_model", learned_from, "test_predictions"))
     a = _errors(rf.transform(x)).select(F.lit("train").alias("split"), "*")
     b = _errors(pt).select(F.lit("test").alias("split"), "*")
     return a.unionByName(b)
 
 
 def _saved_model(spark: SparkSession, root: str) -> PipelineModel:
-    path = job_path(spark, "housing_value_model", "model")
+    """The model learned from these districts; it is trained first if there is none."""
+    path = job_path(spark, "housing_value_model", table_identity(spark, root, "districts"), "model")
     if not path_exists(spark, path):
         housing_value_model(spark, root).collect()
     return PipelineModel.load(path)
@@ -324,26 +327,41 @@ def district_learning_curve(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "k int, m long, train_rmse double, valid_rmse double")
 
 
-def district_boosting_stages(spark: SparkSession, root: str) -> DataFrame:
-    """Validation MSE after each of 120 boosting stages (depth-2 trees, rate 0.1) and the best stage.
+def tree_rule(tree, features: list[str]) -> str:
+    """A fitted regression tree over continuous features as a SQL expression of its columns."""
+    def rule(node) -> str:
+        if node.getClass().getSimpleName() == "LeafNode":
+            return f"{node.prediction()!r}D"
+        split = node.split()
+        return f"CASE WHEN {features[split.featureIndex()]} <= {split.threshold()!r}D THEN {rule(node.leftChild())} ELSE {rule(node.rightChild())} END"
 
-    Boosting starts from the training mean: trees are fitted to the label
-    minus that mean. The model refitted with the best number of stages is saved.
+    return rule(tree._java_obj.rootNode())
+
+
+def district_boosting_stages(spark: SparkSession, root: str, stages: int = 120, rate: float = 0.1) -> DataFrame:
+    """Validation MSE after each boosting stage (depth-2 trees) and the best stage.
+
+    Boosting starts from the training mean; each tree is fitted to what is left
+    of the label and adds ``rate`` times its prediction. Trees up to the best
+    stage are saved as SQL expressions, which are the model refitted with that
+    many stages, as a stage does not depend on later ones.
     """
     rows = linear_rows(spark, root).withColumn("is_test", id_hash_test(F.col("district_id"), 0.2))
-    asm = VectorAssembler(inputCols=LINEAR_FEATURES, outputCol="features")
-    data = asm.transform(rows).cache()
-    train = data.filter(~F.col("is_test"))
-    mean = train.agg(F.avg(LABEL)).first()[0]
-    centred = lambda df: df.withColumn("label", F.col(LABEL) - F.lit(mean))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=2, stepSize=0.1, maxIter=120, seed=SEED)
-    model = gbt.fit(centred(train))
-    errs = model.evaluateEachIteration(centred(data.filter("is_test")), "squared")
-    best = int(np.argmin(errs)) + 1
-    refit = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=2, stepSize=0.1, maxIter=best,
-                         seed=SEED).fit(centred(train))
-    refit.write().overwrite().save(job_path(spark, "district_boosting_stages", "best_model"))
-    return spark.createDataFrame([(i + 1, float(e), i + 1 == best) for i, e in enumerate(errs)],
+    data = VectorAssembler(inputCols=LINEAR_FEATURES, outputCol="features").transform(rows).cache()
+    mean = data.filter(~F.col("is_test")).agg(F.avg(LABEL)).first()[0]
+    current, rules, errors = data.withColumn("fitted", F.lit(mean)), [], []
+    learner = DecisionTreeRegressor(featuresCol="features", labelCol="left", maxDepth=2, seed=SEED)
+    for stage in range(stages):
+        tree = learner.fit(current.filter(~F.col("is_test")).select("features", (F.col(LABEL) - F.col("fitted")).alias("left")))
+        rules.append(tree_rule(tree, LINEAR_FEATURES))
+        current = current.withColumn("fitted", F.col("fitted") + F.lit(rate) * F.expr(rules[-1]))
+        if stage % 10 == 9:
+            current = current.checkpoint()
+        errors.append(current.filter("is_test").agg(F.avg((F.col(LABEL) - F.col("fitted")) ** 2)).first()[0])
+    best = int(np.argmin(errors)) + 1
+    spark.createDataFrame([(0, float(mean), None)] + [(k + 1, rate, r) for k, r in enumerate(rules[:best])], "stage int, weight double, rule string") \
+        .write.mode("overwrite").parquet(job_path(spark, "district_boosting_stages", "best_model"))
+    return spark.createDataFrame([(i + 1, float(e), i + 1 == best) for i, e in enumerate(errors)],
                                  "stage int, valid_mse double, is_best boolean")
 
 

@@ -6,6 +6,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..core.keyed import maybe_broadcast
 from ..core.moments import _partials, merge_partials
-from ..core.session import job_path
+from ..core.session import job_path, path_exists
 from ..operators import timeseries as tsr
 from ..sources.tables import read_table
 
@@ -31,19 +34,31 @@ def merged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merge readings and upsert them into the clean table keyed by (series_id, ts).
-
-    Re-running replaces the table with the same rows (an idempotent upsert);
-    fault-coded and NaN values are written to a report table.
-    """
+    """Merge readings and upsert them into the clean table of ``root``; report fault-coded and NaN values."""
     raw = read_table(spark, root, "readings")
     raw.filter(F.isnan("value") | (F.col("value") == F.lit(tsr.FAULT_CODE))) \
         .write.mode("overwrite").parquet(job_path(spark, "readings_merge", "faults"))
-    out = merged(spark, root)
-    target = job_path(spark, "readings_merge", "clean")
+    return upsert_readings(merged(spark, root), job_path(spark, "readings_merge", hashlib.md5(root.encode()).hexdigest()[:12]))
+
+
+def upsert_readings(arriving: DataFrame, target: str) -> DataFrame:
+    """Merge rows into the table kept below ``target``, one row per (series_id, ts), and return it.
+
+    A stored row stays unless an arriving one is a later correction. Each call
+    writes a new version and then names it in ``current``; a run that stops
+    before that leaves the last version in place, and repeating it changes nothing.
+    """
+    spark = arriving.sparkSession
+    rows = arriving
+    if path_exists(spark, f"{target}/current"):
+        last = spark.read.text(f"{target}/current").first()[0]
+        rows = spark.read.schema(arriving.schema).parquet(f"{target}/{last}").unionByName(arriving).distinct()
+        rows = tsr.merge_latest(rows, [SERIES, "ts"], "ingested_at", "value", ["zone"]).select(*arriving.columns)
+    version = f"version-{uuid.uuid4().hex[:12]}"
     # The merge already hash-partitions by (series, ts), which stays balanced when one series dominates.
-    out.sortWithinPartitions(SERIES, "ts").write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows.sortWithinPartitions(SERIES, "ts").write.parquet(f"{target}/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target}/current")
+    return spark.read.parquet(f"{target}/{version}")
 
 
 READINGS_MERGE_SQL = """
