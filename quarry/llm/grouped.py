@@ -44,7 +44,7 @@ def _slices(rows: pd.DataFrame, bounds: np.ndarray) -> Iterator[dict[str, np.nda
 
 def map_groups(rows: DataFrame, keys: list[str], order: list[str], work: Callable[[dict[str, np.ndarray]], tuple[np.ndarray, ...]], schema: str, at_once: int = 1000) -> DataFrame:
     """Apply ``work`` to the columns of each group, sorted by ``order``; it returns the columns of its result."""
-    names = [part.split()[0] for part in schema.split(",")]
+    names = [part.split()[0].strip("`") for part in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[tuple[np.ndarray, ...]] = []

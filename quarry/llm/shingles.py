@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import words
@@ -40,7 +40,7 @@ def set_id(found: np.ndarray) -> int:
     return int((words.mix(found).sum(dtype=np.uint64) + np.uint64(len(found))).astype(np.int64))
 
 
-def frequent_shingles(docs: DataFrame, share: float = 0.001) -> np.ndarray:
+def frequent_shingles(docs: DataFrame, share: float = 0.0003) -> np.ndarray:
     """Sorted shingles held by about ``share`` of all documents or more.
 
     They come last in the order of shingles. Each task passes on what is
@@ -117,47 +117,52 @@ def _distinct_groups(shingle: np.ndarray, owner: np.ndarray, seen: set[int]) ->
     return pd.DataFrame({"group": np.repeat(groups, sizes)[rows], "set_id": owner[rows]})
 
 
-def _candidates(members: DataFrame, percent: int, nearest_only: bool) -> DataFrame:
-    """Pairs ``a, b`` of sets of different components that can be similar.
+def _dealt(groups: DataFrame, everywhere: Column) -> DataFrame:
+    """Rows of groups with several components, as ``group, part, parts, set_id, component``.
 
-    ``members`` has ``group, set_id, component, size, lowest, bitmap``. With
-    ``nearest_only`` a set comes with one partner at most in each task. Groups
-    of many members are cut into parts; members outside the component of the
-    group's first member, or with ``nearest_only`` that member, go to every part.
+    A group of many members is cut into parts; rows for which ``everywhere``
+    holds (it may use ``first``, the group's first member) go to all of them.
     """
-    stats = members.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("set_id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = members.join(stats, "group").withColumn("parts", F.ceil(F.col("n") / MEMBERS_AT_ONCE).cast("int"))
-    everywhere = F.col("set_id") == F.col("first.set_id") if nearest_only else F.col("component") != F.col("first.component")
+    stats = groups.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("set_id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed = groups.join(stats, "group").withColumn("parts", F.ceil(F.col("n") / MEMBERS_AT_ONCE).cast("int"))
     part = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "parts").cast("int")))
+    return placed.select("group", F.explode(part).alias("part"), "parts", "set_id", "component")
 
-    def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        ids, component = rows["set_id"], rows["component"]
+
+def _nearest(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For each set of a group the nearest other that can be similar, as ``a, b, group, more``.
+
+    ``more`` tells whether the group has further pairs to look at; a row with
+    equal ids says just that.
+    """
+    def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        ids, more = rows["set_id"], rows["parts"][0] > 1
         i, j = candidate_pairs(list(rows["bitmap"]), rows["size"], percent)
-        apart = component[i] != component[j]
-        i, j = i[apart], j[apart]
-        if nearest_only and len(i):
+        if len(i):
             i, j = np.maximum(i, j), np.minimum(i, j)
             order = np.lexsort((-j, i))
             i, j = i[order], j[order]
             first = np.concatenate([[True], i[1:] != i[:-1]])
+            more |= not first.all()
             i, j = i[first], j[first]
-        return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
+        elif more:
+            i = j = np.zeros(1, dtype=np.int64)
+        return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), np.repeat(rows["group"][:1], len(i)), np.repeat(more, len(i))
 
-    rows = placed.select("group", F.explode(part).alias("part"), "set_id", "component", "size", "lowest", "bitmap")
-    return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long").distinct()
+    dealt = _dealt(groups.withColumn("component", F.col("set_id")), F.col("set_id") == F.col("first.set_id"))
+    rows = dealt.join(sets.select("set_id", "size", "lowest", "bitmap"), "set_id")
+    return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long, `group` long, more boolean")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar enough, by an exact comparison."""
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, shingles`` of the sets in ``wanted``; a filter of fixed size keeps most others from being moved."""
     slot = F.pmod("set_id", F.lit(FILTER_BITS))
-    wanted = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for r in ends.groupBy((slot / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits")).collect():
-        wanted[r["part"] * 4096 : (r["part"] + 1) * 4096] = np.frombuffer(r["bits"], dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for r in wanted.groupBy((slot / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits")).collect():
+        bits[r["part"] * 4096 : (r["part"] + 1) * 4096] = np.frombuffer(r["bits"], dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
             out = []
@@ -168,6 +173,13 @@ def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                     out.append((key, found.tobytes()))
             yield pd.DataFrame(out, columns=["set_id", "shingles"])
 
+    return docs.select("text").mapInPandas(find, "set_id long, shingles binary")
+
+
+def _similar_pairs(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough, by an exact comparison."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+
     def similar(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         a, b = (np.frombuffer(rows["shingles"][k], dtype=np.uint64) for k in (0, -1))  # sorted by set_id; copies may repeat
         both = np.sort(np.concatenate([a, b]))
@@ -175,8 +187,46 @@ def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         n = int(100 * common >= percent * (len(a) + len(b) - common))
         return rows["a"][:n], rows["b"][:n]
 
-    found = docs.select("text").mapInPandas(sets, "set_id long, shingles binary")
-    return map_groups(ends.join(found, "set_id"), ["a", "b"], ["set_id"], similar, "a long, b long")
+    return map_groups(ends.join(_whole_sets(docs, ends), "set_id"), ["a", "b"], ["set_id"], similar, "a long, b long")
+
+
+def overlaps(sets: list[np.ndarray], at_once: int = 4096) -> np.ndarray:
+    """How many elements each pair of sets has in common, by products of 0-1 matrices."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    values, element, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.where(n > 1, np.cumsum(n > 1) - 1, -1)[element]  # elements of a single set have no part in it
+    out = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    for first in range(0, int((n > 1).sum()), at_once):
+        a, b = np.searchsorted(place, [first, first + at_once])
+        table = np.zeros((len(sets), at_once), dtype=np.float32)
+        table[owner[a:b], place[a:b] - first] = 1
+        out += (table @ table.T).astype(np.int64)
+    return out
+
+
+def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group, from whole sets: one for each two components that links join."""
+    def join(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        ids, first = np.unique(rows["set_id"], return_index=True)  # copies may repeat
+        component = rows["component"][first].copy()
+        sets = [np.frombuffer(rows["shingles"][k], dtype=np.uint64) for k in first]
+        i, j = candidate_pairs([bitmap(s) for s in sets], np.array([len(s) for s in sets]), percent)
+        live = np.unique(np.concatenate([i, j])[np.tile(component[i] != component[j], 2)])
+        if not len(live):
+            return ids[:0], ids[:0]
+        size, common = np.array([len(sets[k]) for k in live]), overlaps([sets[k] for k in live])
+        x, y = np.nonzero(np.triu(100 * common >= percent * (size[:, None] + size - common), 1))
+        out = []
+        for a, b in zip(live[x].tolist(), live[y].tolist()):
+            if component[a] != component[b]:
+                component[component == component[a]] = component[b]
+                out.append((ids[a], ids[b]))
+        return tuple(np.array(out, dtype=np.int64).reshape(-1, 2).T)
+
+    dealt = stored(_dealt(groups, F.col("component") != F.col("first.component")), "open-groups")
+    return map_groups(dealt.join(_whole_sets(docs, dealt), "set_id"), ["group", "part"], ["set_id"], join, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -188,7 +238,8 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     ``doc_id`` reachable by links, itself included.
 
     Each set is first compared with its nearest candidate only, which joins
-    most groups of copies; then all candidates that are still apart are.
+    most groups of copies; then the groups that are still apart are compared
+    in full. Pairs of sets become rows only where one is the nearest of the other.
     """
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,11 +251,12 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     described = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(describe, "id string, set_id long, size long, lowest long, bitmap binary")
     described = stored(described.withColumn("doc_id", F.col("id").cast("long")).drop("id"), "sets")
     sets = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.first("size").alias("size"), F.first("lowest").alias("lowest"), F.first("bitmap").alias("bitmap"))
-    members = stored(groups_to_compare(docs, frequent_shingles(docs), percent), "groups").join(sets.drop("first_doc"), "set_id")
-    links = _links(docs, _candidates(members.withColumn("component", F.col("set_id")), percent, True), percent).checkpoint()
-    near = connected_components(links)
-    members = members.join(near.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    links = links.unionByName(_links(docs, _candidates(members, percent, False), percent))
+    groups = stored(groups_to_compare(docs, frequent_shingles(docs), percent), "groups")
+    nearest = stored(_nearest(groups, sets, percent), "nearest")
+    links = _similar_pairs(docs, nearest.where("a != b").select("a", "b").distinct(), percent).checkpoint()
+    near = connected_components(links).withColumnRenamed("node", "set_id")
+    still_open = groups.join(nearest.where("more").select("group").distinct(), "group").join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    links = links.unionByName(_links_between(docs, still_open, percent))
     near = connected_components(links).withColumnRenamed("node", "set_id")
     labelled = sets.select("set_id", "first_doc").join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -97,3 +97,10 @@ def test_components_of_paths_and_stars(spark):
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     want = components(ids, links)
     assert got == {x: want[x] for a, b in links if a != b for x in (a, b)}
+
+
+def test_overlaps_are_exact():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 300, draw.integers(1, 90))).astype(np.uint64) for _ in range(30)]
+    common = shingles.overlaps(sets, at_once=50)
+    assert all(common[i, j] == len(np.intersect1d(sets[i], sets[j])) for i in range(30) for j in range(i))
