@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .keyed import maybe_broadcast
 
 ROWS_PER_BUCKET = 500_000
+RANGES = 64
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
@@ -29,8 +30,9 @@ def add_order_bucket(df: DataFrame, first_order: str, n_rows: int | None = None,
     """Add a bucket id that is non-decreasing in ``first_order``.
 
     For a column known to be uniform in [0, 1) the buckets are fixed
-    slices; otherwise the boundaries are approximate quantiles, which keeps
-    buckets of similar size whatever the distribution.
+    slices. Otherwise approximate quantiles cut the rows into at most
+    ``RANGES`` ranges of similar size, and each range into even slices, so the
+    plan is as short for a large table as for a small one.
     """
     if n_rows is None:
         n_rows = df.count()
@@ -39,12 +41,14 @@ def add_order_bucket(df: DataFrame, first_order: str, n_rows: int | None = None,
         return df.withColumn(out, F.lit(0))
     if uniform:
         return df.withColumn(out, F.least(F.floor(F.col(first_order) * b), F.lit(b - 1)).cast("int"))
-    probs = [i / b for i in range(1, b)]
-    bounds = sorted(set(df.approxQuantile(first_order, probs, 1.0 / (4 * b))))
-    expr = F.lit(0)
-    arr = F.array(*[F.lit(float(x)) for x in bounds])
-    expr = F.size(F.filter(arr, lambda x: x < F.col(first_order).cast("double")))
-    return df.withColumn(out, expr.cast("int"))
+    ranges = min(b, RANGES)
+    bounds = sorted(set(df.approxQuantile(first_order, [i / ranges for i in range(ranges + 1)], 1.0 / (4 * ranges))))
+    value, slices = F.col(first_order).cast("double"), -(-b // ranges)
+    starts = F.array(*[F.lit(float(x)) for x in bounds])
+    at = F.size(F.filter(starts, lambda x: x <= value))
+    low, high = F.get(starts, at - 1), F.get(starts, at)
+    within = F.least(F.floor((value - low) * slices / (high - low)), F.lit(slices - 1))
+    return df.withColumn(out, (at * slices + F.coalesce(within, F.lit(0))).cast("int"))
 
 
 def position_within(df: DataFrame, keys: list[str], order_by: list[Column | str],

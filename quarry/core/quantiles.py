@@ -2,10 +2,10 @@
 
 The quantile at probability q of n values is the value at 0-based rank
 q·(n-1), interpolating between the order statistics at its floor and
-ceiling. Boundaries from a mergeable sketch (``percentile_approx``) cut each
-group into buckets; only the buckets that hold a wanted rank are examined,
-and there values are first collapsed to (value, count), so a value repeated
-a billion times costs one row.
+ceiling. A mergeable sketch (``percentile_approx``) gives bounds just below
+and above each wanted rank; only the values between them are sorted, after
+equal ones were collapsed to (value, count), so a value repeated a billion
+times costs one row.
 """
 
 from __future__ import annotations
@@ -15,28 +15,29 @@ from pyspark.sql import functions as F
 
 from .keyed import maybe_broadcast
 
-N_BUCKETS = 64
+# Relative error of the sketch; a few ten-thousandths of a group lie between the bounds of a rank.
+ACCURACY = 20_000
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],
-                    n_buckets: int = N_BUCKETS, names: list[str] | None = None) -> DataFrame:
+                    names: list[str] | None = None) -> DataFrame:
     """One row per group with ``n`` (non-null count) and one column per probability.
 
     Groups with no non-null value are absent. ``names`` defaults to ``q0``, ``q1``…
     """
     names = names or [f"q{i}" for i in range(len(probs))]
     if not keys:
-        out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs, n_buckets, names)
+        out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, probs, names)
         return out.drop("_g")
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull()).persist()
-    cuts = [i / n_buckets for i in range(1, n_buckets)]
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    cuts = sorted({min(max(q + step * 2 / ACCURACY, 0.0), 1.0) for q in probs for step in (-1, 1)})
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(c) for c in cuts]), 4 * n_buckets * 16).alias("_bounds"))
+        F.percentile_approx("_v", F.array(*[F.lit(c) for c in cuts]), ACCURACY).alias("_bounds"))
     stats = maybe_broadcast(stats)
     bucketed = vals.join(stats.select(*keys, "_bounds"), on=keys, how="inner") \
         .withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col("_v")))) \
-        .drop("_bounds").persist()
+        .drop("_bounds")
     bcounts = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bcounts = bcounts.withColumn("_start", F.coalesce(F.sum("_c").over(wb), F.lit(0)))

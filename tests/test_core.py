@@ -26,7 +26,7 @@ def test_exact_quantiles_match_numpy(spark):
         rows += [(g, float(v)) for v in vals]
     rows += [("small", None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], n_buckets=8).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
     for g, sub in pdf.groupby("g"):
         want = np.quantile(sub["v"].to_numpy(), [0.25, 0.5, 0.75])
@@ -131,3 +131,17 @@ def test_scatter_summary_and_batch_fold_equal_numpy(spark):
     means = group_means(df, "x", "b")
     n2, mean2, s2 = fold_batches(means, within_scatter(df, "x", "b", means))
     assert n2 == 200 and np.allclose(mean2, x.mean(0)) and np.allclose(s2, xc.T @ xc)
+
+
+def test_positions_over_many_slices_with_a_dominant_key(spark, monkeypatch):
+    from quarry.core import position
+    monkeypatch.setattr(position, "RANGES", 4)
+    draw = np.random.default_rng(5)
+    values = np.concatenate([np.exp(draw.normal(size=600) * 3), np.full(80, 2.5), [-1.0]])
+    rows = [("hot" if k % 10 else "cold", float(v), k) for k, v in enumerate(values)] + [("hot", None, -1)]
+    df = spark.createDataFrame(rows, "k string, v double, id int").repartition(5)
+    got = position_within(df, ["k"], [F.col("v"), F.col("id")], "v", rows_per_bucket=20).toPandas()
+    assert position.add_order_bucket(df, "v", rows_per_bucket=20).select("_bucket").distinct().count() > 8
+    for _, sub in got.groupby("k"):
+        order = sub.sort_values(["v", "id"], na_position="first")
+        assert order.pos.tolist() == list(range(len(order)))
