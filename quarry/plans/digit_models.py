@@ -8,6 +8,8 @@ MLlib estimators fitted on executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
@@ -228,6 +230,28 @@ def detector_curves(spark: SparkSession, root: str) -> DataFrame:
     return curves(five_detector_scores(spark, root), "score", "target")
 
 
+def detector_operating_points(spark: SparkSession, root: str, precision: float = 0.9) -> DataFrame:
+    """A linear and a forest 'is it a 5' detector at the lowest threshold that reaches ``precision``, from out-of-fold scores."""
+    data = _folds(spark, root).select("image_id", "fold", (F.col("label") == 5).cast("double").alias("target"), array_to_vector(F.col("pixels").cast("array<double>")).alias("features")).cache()
+    parts = [five_detector_scores(spark, root).select(F.lit("linear").alias("detector"), "image_id", "target", "score")]
+    for k in range(3):
+        forest = RandomForestClassifier(featuresCol="features", labelCol="target", numTrees=30, maxDepth=10, seed=SEED).fit(data.filter(F.col("fold") != k))
+        parts.append(forest.transform(data.filter(F.col("fold") == k)).select(F.lit("forest").alias("detector"), "image_id", "target", vector_to_array("probability")[1].alias("score")))
+    path = job_path(spark, "detector_operating_points", "scores")
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(path)
+    return reduce(DataFrame.unionByName, [operating_point(spark.read.parquet(path).filter(F.col("detector") == d), precision).select(F.lit(d).alias("detector"), "*") for d in ("linear", "forest")])
+
+
+def operating_point(scores: DataFrame, precision: float) -> DataFrame:
+    """Area under the ROC curve, and counts and rates at the smallest score whose precision is at least ``precision``."""
+    points = curves(scores, "score", "target")
+    limit = points.agg(F.max("auc").alias("auc"), F.min(F.when(F.col("precision") >= precision, F.col("threshold"))).alias("threshold"))
+    hit, five = F.col("score") >= F.col("threshold"), F.col("target") == 1
+    counts = scores.join(F.broadcast(limit), F.lit(True)).groupBy("auc", "threshold").agg(
+        *[F.when(F.col("threshold").isNotNull(), F.count_if(c)).alias(n) for n, c in (("tp", hit & five), ("fp", hit & ~five), ("fn", ~hit & five), ("tn", ~hit & ~five))])
+    return counts.select("*", (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"), (F.col("tp") / (F.col("tp") + F.col("fn"))).alias("recall"))
+
+
 def digit_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold confusion matrix of a one-versus-rest linear classifier on standardised pixels."""
     folds = _folds(spark, root).cache()

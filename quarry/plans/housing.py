@@ -238,8 +238,8 @@ def district_ridge(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def lasso_cd(c: np.ndarray, r: np.ndarray, lam: float, tol: float = 1e-13, max_iter: int = 100_000) -> np.ndarray:
-    """Coordinate descent for (1/2)wᵀCw - rᵀw + λ|w|₁ (C the feature covariance, r the covariance with y)."""
+def lasso_cd(c: np.ndarray, r: np.ndarray, lam: float, tol: float = 1e-13, max_iter: int = 100_000, ridge: float = 0.0) -> np.ndarray:
+    """Coordinate descent for (1/2)wᵀCw - rᵀw + λ|w|₁ + (ridge/2)|w|² (C the feature covariance, r the covariance with y)."""
     w = np.zeros(len(r))
     for _ in range(max_iter):
         delta = 0.0
@@ -247,7 +247,7 @@ def lasso_cd(c: np.ndarray, r: np.ndarray, lam: float, tol: float = 1e-13, max_i
             if c[j, j] <= 0:
                 continue
             rho = r[j] - c[j] @ w + c[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - lam, 0.0) / c[j, j]
+            new = np.sign(rho) * max(abs(rho) - lam, 0.0) / (c[j, j] + ridge)
             delta = max(delta, abs(new - w[j]))
             w[j] = new
         if delta < tol:
@@ -265,6 +265,16 @@ def district_lasso(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, is_zero boolean")
 
 
+def district_elastic_net(spark: SparkSession, root: str) -> DataFrame:
+    """Elastic net (penalty 0.1, half on absolute and half on squared weights) of standardised value on standardised features."""
+    n, mean, s = _summary(linear_rows(spark, root))[0]
+    sxx, sxy, _ = _standardized(n, mean, s)
+    sy = math.sqrt(s[-1, -1] / n) or 1.0
+    w = lasso_cd(sxx / n, sxy / (n * sy), 0.05, ridge=0.05)
+    rows = [("intercept", 0.0, True)] + [(c, float(v), bool(v == 0)) for c, v in zip(LINEAR_FEATURES, w)]
+    return spark.createDataFrame(rows, "term string, coefficient double, is_zero boolean")
+
+
 def district_gradient_descent(spark: SparkSession, root: str) -> DataFrame:
     """1,000 full-batch gradient steps (rate 0.1) on standardised features and label, from the moments."""
     n, mean, s = _summary(linear_rows(spark, root))[0]

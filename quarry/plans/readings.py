@@ -11,11 +11,13 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..core.keyed import maybe_broadcast
 from ..core.moments import _partials, merge_partials
+from ..core.position import position_within
+from ..core.quantiles import exact_median
 from ..core.session import job_path, path_exists
 from ..operators import timeseries as tsr
 from ..sources.tables import read_table
@@ -223,6 +225,61 @@ SELECT series_id, start_ts, v[1:20] AS inputs, v[2:21] AS targets FROM w WHERE l
 """
 
 
+def readings_gaps(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Silences of a series that are longer than ``k`` times its median interval between reports."""
+    reports = _positions(spark, root, False).withColumn("micros", F.unix_micros("ts"))
+    frames = tsr.lag_frames(reports, SERIES, "ts", "micros", 1).select(SERIES, "ts", F.col("frame")[1].alias("before"))
+    intervals = frames.filter("before IS NOT NULL").withColumn("length", F.unix_micros("ts") - F.col("before"))
+    usual = exact_median(intervals, [SERIES], "length", "usual")
+    return intervals.join(usual, SERIES).filter(F.col("length") > F.lit(k) * F.col("usual")).select(
+        SERIES, F.timestamp_micros("before").alias("gap_start"), F.col("ts").alias("gap_end"), (F.col("length") / 1e6).alias("gap_seconds"), (F.col("usual") / 1e6).alias("usual_seconds"))
+
+
+READINGS_GAPS_SQL = f"""
+WITH m AS ({_MERGED_SQL}),
+i AS (SELECT series_id, lag(ts) OVER (PARTITION BY series_id ORDER BY ts) AS gap_start, ts AS gap_end FROM m),
+d AS (SELECT *, epoch_us(gap_end) - epoch_us(gap_start) AS length FROM i WHERE gap_start IS NOT NULL),
+u AS (SELECT series_id, quantile_cont(CAST(length AS DOUBLE), 0.5) AS usual FROM d GROUP BY series_id)
+SELECT series_id, gap_start, gap_end, length / 1e6 AS gap_seconds, usual / 1e6 AS usual_seconds
+FROM d JOIN u USING (series_id) WHERE length > 3 * usual
+"""
+
+
+def local_log(spark: SparkSession, root: str) -> DataFrame:
+    """Readings as a sensor without time zone writes them: position within series and zone, and the wall-clock time."""
+    m = merged(spark, root).withColumn("_t", F.unix_micros("ts").cast("double"))
+    placed = position_within(m, [SERIES, "zone"], [F.col("ts")], "_t", out="position")
+    return placed.select(SERIES, "zone", "position", F.from_utc_timestamp("ts", F.col("zone")).cast("timestamp_ntz").alias("local_time"))
+
+
+def with_instants(log: DataFrame) -> DataFrame:
+    """Add the instant of each wall-clock time of ``log``, and whether its zone has it twice.
+
+    When clocks go back, the rows of a series start the second pass of the
+    repeated time where the wall clock does not advance. Without such a row
+    they are undecided and get null.
+    """
+    wall = F.col("local_time").cast("timestamp")
+    log = log.withColumn("early", F.to_utc_timestamp(wall, F.col("zone")))
+    late = [F.when(F.from_utc_timestamp(F.col("early") + F.expr(f"INTERVAL {m} MINUTES"), F.col("zone")) == wall, F.col("early") + F.expr(f"INTERVAL {m} MINUTES")) for m in (30, 60, 120)]
+    log = log.withColumn("late", F.coalesce(*late)).withColumn("ambiguous", F.col("late").isNotNull())
+    change = Window.partitionBy(SERIES, "zone", F.to_date("local_time")).orderBy("position")
+    repeated = log.filter("ambiguous").withColumn("back", F.coalesce((F.col("local_time") <= F.lag("local_time").over(change)).cast("int"), F.lit(0)))
+    second = F.max("back").over(change.rowsBetween(Window.unboundedPreceding, 0))
+    decided = F.max("back").over(change.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) == 1
+    repeated = repeated.withColumn("utc_time", F.when(decided, F.when(second == 1, F.col("late")).otherwise(F.col("early"))))
+    once = log.filter(~F.col("ambiguous")).withColumn("utc_time", F.col("early"))
+    columns = [SERIES, "zone", "position", "local_time", "utc_time", "ambiguous"]
+    return once.select(*columns).unionByName(repeated.select(*columns))
+
+
+def readings_local_to_utc(spark: SparkSession, root: str) -> DataFrame:
+    """True instants of readings logged in local time; undecided rows are reported."""
+    found = with_instants(local_log(spark, root))
+    found.filter("utc_time IS NULL").write.mode("overwrite").parquet(job_path(spark, "readings_local_to_utc", "undecided"))
+    return found
+
+
 def readings_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Per-series linear autoregression on 20 lags (with intercept), rolled forward 24 steps.
 

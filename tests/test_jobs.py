@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.core.session import fresh_path, job_path
 from quarry.operators import neural
-from quarry.plans import digit_nets, digits, districts, housing, readings, wellbeing
+from quarry.plans import digit_models, digit_nets, digits, districts, emails, housing, readings, wellbeing
 from quarry.sources.messages import parse_message
 from quarry.sources.tables import table_identity
 from quarry.streaming import jobs
@@ -112,3 +112,73 @@ def test_lines_that_arrive_again_are_quarantined_once(spark, tmp_path):
         spark.createDataFrame(lines, jobs.RECORD_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         assert jobs.ingest_records(spark, source, out).count() == 1
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_local_logs_get_their_instants_back(spark, sf):
+    found = readings.readings_local_to_utc(spark, sf).cache()
+    placed = readings.position_within(readings.merged(spark, sf).withColumn("t", F.unix_micros("ts").cast("double")), ["series_id", "zone"], [F.col("ts")], "t", out="position")
+    both = found.join(placed.select("series_id", "zone", "position", "ts"), ["series_id", "zone", "position"])
+    assert both.count() == found.count()
+    assert both.where("utc_time != ts").count() == 0
+    assert found.where("utc_time IS NULL AND NOT ambiguous").count() == 0
+
+
+def test_repeated_hour_is_told_apart_by_order(spark):
+    # A log made up for the test, of the night clocks went back in Berlin and of a sensor silent in between.
+    times = ["01:50", "02:10", "02:40", "02:05", "02:50", "03:10"]
+    rows = [(1, "Europe/Berlin", k, f"2023-10-29 {t}:00") for k, t in enumerate(times)] + [(2, "Europe/Berlin", 0, "2023-10-29 02:30:00")]
+    log = spark.createDataFrame(rows, "series_id long, zone string, position long, local_time string").withColumn("local_time", F.col("local_time").cast("timestamp_ntz"))
+    got = {(r["series_id"], r["position"]): (r["t"], r["ambiguous"]) for r in readings.with_instants(log).withColumn("t", F.date_format("utc_time", "HH:mm")).collect()}
+    assert [got[1, k] for k in range(6)] == [("23:50", False), ("00:10", True), ("00:40", True), ("01:05", True), ("01:50", True), ("02:10", False)]
+    assert got[2, 0] == (None, True)
+
+
+def test_header_counts(spark, tmp_path):
+    # Mail headers made up for the test.
+    mails = [
+        (1, [("From", '"a@b" <X@Spam.example >'), ("to", "x"), ("Subject", " "), ("Date", "d"), ("Message-ID", "m"), ("Reply-To", "r@other.example")], 1),
+        (2, [("FROM", "nobody"), ("from", "y@ham.example"), ("To", "x"), ("Subject", "s"), ("Date", "d"), ("Message-ID", "m")], 1),
+        (3, [("From", "y@ham.example"), (None, "x")], 0), (4, [], None)]
+    spark.createDataFrame(mails + mails[:1], "mail_id long, headers array<struct<name: string, value: string>>, label int").write.parquet(f"{tmp_path}/mail_headers.parquet")
+    got = {(r["label"], r["item"]): (r["kind"], r["n_mails"], r["share"]) for r in emails.email_header_counts(spark, str(tmp_path)).collect()}
+    missing = {(0, f"missing {h}"): ("anomaly", 1, 1.0) for h in ("to", "subject", "date", "message-id")}
+    assert got == missing | {
+        (1, "spam.example"): ("domain", 1, 0.5), (1, "missing subject"): ("anomaly", 1, 0.5), (1, "foreign reply"): ("anomaly", 1, 0.5),
+        (1, "no domain"): ("anomaly", 1, 0.5), (1, "repeated from"): ("anomaly", 1, 0.5), (0, "ham.example"): ("domain", 1, 1.0)}
+
+
+def test_elastic_net_is_the_minimum(spark, sf):
+    rows = housing.linear_rows(spark, sf).toPandas()[housing.LINEAR_FEATURES + [housing.LABEL]].to_numpy()
+    z = (rows - rows.mean(0)) / np.where(rows.std(0) == 0, 1, rows.std(0))
+    x, y = z[:, :-1], z[:, -1]
+    w = np.array([r["coefficient"] for r in housing.district_elastic_net(spark, sf).collect()[1:]])
+    slope = x.T @ (x @ w - y) / len(y) + 0.05 * w
+    assert np.allclose(slope[w != 0], -0.05 * np.sign(w[w != 0]), atol=1e-6) and (abs(slope[w == 0]) <= 0.05 + 1e-9).all()
+
+
+def test_operating_point_follows_from_the_scores(spark):
+    draw = np.random.default_rng(3)
+    target = draw.random(400) < 0.2
+    score = np.round(draw.normal(size=400) + 2.5 * target, 1)
+    got = digit_models.operating_point(spark.createDataFrame([(float(s), float(t)) for s, t in zip(score, target)], "score double, target double"), 0.9).first()
+    good = [t for t in np.unique(score) if target[score >= t].mean() >= 0.9]
+    assert got["threshold"] == min(good) and got["tp"] == (target & (score >= min(good))).sum() and got["tp"] + got["fp"] + got["fn"] + got["tn"] == 400
+    pairs = score[target][:, None] - score[~target]
+    assert np.isclose(got["auc"], ((pairs > 0) + 0.5 * (pairs == 0)).mean())
+
+
+def test_padded_batches(spark, tiny):
+    out = emails.email_sequence_batches(spark, tiny, size=20).toPandas().sort_values("email_id").reset_index(drop=True)
+    assert out.batch.tolist() == [k // 20 for k in range(len(out))]
+    for _, batch in out.groupby("batch"):
+        assert batch.word_ids.map(len).nunique() == 1 and batch.length.max() == len(batch.word_ids.iloc[0])
+        assert all(not any(ids[n:]) for ids, n in zip(batch.word_ids, batch.length))
+
+
+def test_area_table_loses_no_area(spark, tiny):
+    out = wellbeing.area_indicator_table(spark, tiny).toPandas()
+    survey, gdp = (set(spark.read.parquet(f"{tiny}/{t}.parquet").toPandas().area) for t in ("wellbeing", "gdp"))
+    assert sorted(out.area) == sorted(survey | gdp)
+    assert (out.in_survey == out.area.isin(survey)).all() and (out.in_gdp == out.area.isin(gdp)).all()
+    stats = wellbeing.country_stats(spark, tiny).toPandas().merge(out, on="area")
+    assert (stats.indicators.map(len) == stats.n_indicators).all() and (stats.gdp_per_capita_x == stats.gdp_per_capita_y).all()

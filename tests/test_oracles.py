@@ -19,7 +19,7 @@ CASES = [
     (passengers, "passenger_best_splits"),
     (readings, "readings_merge"), (readings, "readings_hourly"), (readings, "readings_local_daily"),
     (readings, "readings_quarterly"), (readings, "readings_running"), (readings, "readings_lags"),
-    (readings, "readings_windows"), (readings, "readings_upsample"),
+    (readings, "readings_windows"), (readings, "readings_upsample"), (readings, "readings_gaps"),
     (digits, "digit_ingest"), (digits, "digit_baseline"), (digits, "digit_first_per_class"),
     (digits, "digit_shift_augment"),
 ]
