@@ -132,26 +132,30 @@ def _dealt(groups: DataFrame, everywhere: Column) -> DataFrame:
 def _nearest(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each set of a group the nearest other that can be similar, as ``a, b, group, more``.
 
-    ``more`` tells whether the group has further pairs to look at; a row with
-    equal ids says just that.
+    Every set that can be similar to another is in some row. ``more`` is 1 if
+    the group has further pairs of such sets, and 2 if it was compared in
+    parts, so that any two of its members may be a pair; a row with equal ids
+    says just that.
     """
     def compare(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-        ids, more = rows["set_id"], rows["parts"][0] > 1
+        ids, more = rows["set_id"], 2 * int(rows["parts"][0] > 1)
         i, j = candidate_pairs(list(rows["bitmap"]), rows["size"], percent)
         if len(i):
             i, j = np.maximum(i, j), np.minimum(i, j)
             order = np.lexsort((-j, i))
             i, j = i[order], j[order]
-            first = np.concatenate([[True], i[1:] != i[:-1]])
-            more |= not first.all()
-            i, j = i[first], j[first]
+            wanted = np.concatenate([[True], i[1:] != i[:-1]])
+            alone, first = np.unique(j, return_index=True)  # sets that are nobody's nearest
+            wanted[first[~np.isin(alone, np.concatenate([i[wanted], j[wanted]]))]] = True
+            more = more or int(not wanted.all())
+            i, j = i[wanted], j[wanted]
         elif more:
             i = j = np.zeros(1, dtype=np.int64)
         return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), np.repeat(rows["group"][:1], len(i)), np.repeat(more, len(i))
 
     dealt = _dealt(groups.withColumn("component", F.col("set_id")), F.col("set_id") == F.col("first.set_id"))
     rows = dealt.join(sets.select("set_id", "size", "lowest", "bitmap"), "set_id")
-    return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long, `group` long, more boolean")
+    return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long, `group` long, more int")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -206,6 +210,18 @@ def overlaps(sets: list[np.ndarray], at_once: int = 4096) -> np.ndarray:
     return out
 
 
+def _families(groups: DataFrame, near: DataFrame) -> DataFrame:
+    """Groups that overlap as one, without those that links have joined already, so that a set is moved once.
+
+    Returns ``group, set_id, component``.
+    """
+    placed = groups.join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    apart = placed.groupBy("group").agg(F.min("set_id").alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    families = connected_components(placed.join(apart, "group").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
+    members = families.select(F.col("component").alias("group"), F.col("node").alias("set_id"))
+    return members.join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each group, from whole sets: one for each two components that links join."""
     def join(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -255,8 +271,9 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     nearest = stored(_nearest(groups, sets, percent), "nearest")
     links = _similar_pairs(docs, nearest.where("a != b").select("a", "b").distinct(), percent).checkpoint()
     near = connected_components(links).withColumnRenamed("node", "set_id")
-    still_open = groups.join(nearest.where("more").select("group").distinct(), "group").join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    links = links.unionByName(_links_between(docs, still_open, percent))
+    members = nearest.where("more = 1").select("group", F.explode(F.array("a", "b")).alias("set_id")).unionByName(
+        groups.join(nearest.where("more = 2").select("group").distinct(), "group"))
+    links = links.unionByName(_links_between(docs, _families(members.distinct(), near), percent))
     near = connected_components(links).withColumnRenamed("node", "set_id")
     labelled = sets.select("set_id", "first_doc").join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
