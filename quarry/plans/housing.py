@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..core.keyed import uniform
 from ..core.moments import scatter_summary
-from ..core.position import position_within
+from ..core.position import position_within, prefix_sums
 from ..core.session import job_path, path_exists
 from ..operators import features as fe
 from ..operators import models as mo
@@ -375,6 +375,55 @@ def district_boosting_stages(spark: SparkSession, root: str, stages: int = 120,
                                  "stage int, valid_mse double, is_best boolean")
 
 
+def grow_price_tree(rows: DataFrame, features: list[str], depth: int) -> list[dict]:
+    """Nodes of a regression tree of ``y`` with exact thresholds; only the best split of each node reaches the driver.
+
+    A split leaves the least squared deviation from the means of its sides;
+    near-equal ones go to the earlier feature, then to the smaller threshold.
+    """
+    centre = rows.agg(F.avg("y")).first()[0] or 0.0
+    rows = rows.select(*features, (F.col("y") - F.lit(centre)).alias("y"), F.lit(0).alias("node")).cache()
+    nodes = {}
+    for level in range(depth + 1):
+        total = rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") ** 2).alias("q"), (F.min("y") == F.max("y")).alias("even"))
+        here = [r for r in total.collect() if r["node"] >= 2 ** level - 1]
+        nodes.update({r["node"]: {"n": r["n"], "mean": r["s"] / r["n"] + centre, "feature": None, "threshold": None} for r in here})
+        if level == depth:
+            break
+        values = F.explode(F.array(*[F.struct(F.lit(k).alias("feature"), F.col(f).cast("double").alias("value")) for k, f in enumerate(features)]))
+        cells = rows.filter(F.col("node") >= 2 ** level - 1).select("node", "y", values.alias("v")).groupBy("node", "v.feature", "v.value").agg(F.count("*").alias("c"), F.sum("y").alias("t")).cache()
+        left = prefix_sums(cells, ["node", "feature"], [F.col("value")], "value", {"nl": F.col("c"), "sl": F.col("t")}).join(F.broadcast(total.filter("NOT even")), "node").filter("nl < n")
+        error = F.col("q") - F.col("sl") ** 2 / F.col("nl") - (F.col("s") - F.col("sl")) ** 2 / (F.col("n") - F.col("nl"))
+        left = left.select("node", "feature", "value", error.alias("error")).cache()
+        least = left.groupBy("node").agg(F.min("error").alias("least"))
+        best = left.join(F.broadcast(least), "node").filter(F.col("error") <= F.col("least") + 1e-9 * F.abs("least")).groupBy("node").agg(F.min(F.struct("feature", "value")).alias("b")).select("node", "b.*")
+        after = cells.select("node", "feature", F.col("value").alias("next")).join(F.broadcast(best), ["node", "feature"]).filter("next > value").groupBy("node", "feature", "value").agg(F.min("next").alias("next"))
+        side = F.lit(None).cast("int")
+        for r in after.collect():
+            nodes[r["node"]] |= {"feature": r["feature"], "threshold": (r["value"] + r["next"]) / 2}
+            side = F.when(F.col("node") == r["node"], F.when(F.col(features[r["feature"]]) <= nodes[r["node"]]["threshold"], 2 * r["node"] + 1).otherwise(2 * r["node"] + 2)).otherwise(side)
+        rows = rows.withColumn("node", F.coalesce(side, F.col("node")))
+    return [{"node": k} | v for k, v in sorted(nodes.items())]
+
+
+def district_price_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Price segments of districts: a regression tree of depth 3 with proximity levels spelled out; the level codes are saved."""
+    features = ["longitude", "latitude", "housing_median_age", "total_rooms", "bedrooms_filled", "population", "households", "median_income", "level"]
+    known = ds.district_features(spark, root).select("district_id", "bedrooms_filled", "level")
+    rows = ds.distinct_districts(spark, root).join(known, "district_id")
+    levels = sorted(r[0] for r in known.select("level").filter("level IS NOT NULL").distinct().collect())
+    codes = F.create_map(*[F.lit(x) for k, v in enumerate(levels) for x in (v, float(k))]) if levels else F.create_map().cast("map<string,double>")
+    coded = rows.withColumn("level", F.coalesce(F.try_element_at(codes, F.col("level")), F.lit(-1.0))).withColumn("y", F.col(LABEL).cast("double"))
+    tree = grow_price_tree(coded, features, 3)
+    spark.createDataFrame([(-1, None)] + list(enumerate(levels)), "code int, level string").write.mode("overwrite").parquet(job_path(spark, "district_price_tree", "levels"))
+    out = []
+    for node in tree:
+        name = None if node["feature"] is None else features[node["feature"]]
+        below = [v for k, v in enumerate(levels) if k <= node["threshold"]] if name == "level" else None
+        out.append((node["node"], name, node["threshold"], below, node["n"], float(node["mean"])))
+    return spark.createDataFrame(out, "node_id int, feature string, threshold double, left_levels array<string>, n_districts long, mean_value double")
+
+
 def district_svr(spark: SparkSession, root: str) -> DataFrame:
     """Linear support-vector regression (ε = 0, C = 1) on standardised features, scored on held-out districts."""
     rows = linear_rows(spark, root).withColumn("is_test", id_hash_test(F.col("district_id"), 0.2)).cache()

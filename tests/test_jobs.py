@@ -182,3 +182,24 @@ def test_area_table_loses_no_area(spark, tiny):
     assert (out.in_survey == out.area.isin(survey)).all() and (out.in_gdp == out.area.isin(gdp)).all()
     stats = wellbeing.country_stats(spark, tiny).toPandas().merge(out, on="area")
     assert (stats.indicators.map(len) == stats.n_indicators).all() and (stats.gdp_per_capita_x == stats.gdp_per_capita_y).all()
+
+
+def test_price_tree_splits_are_the_best(spark, tiny):
+    tree = housing.district_price_tree(spark, tiny).toPandas().set_index("node_id")
+    data = districts.distinct_districts(spark, tiny).drop("ocean_proximity").join(districts.district_features(spark, tiny).select("district_id", "bedrooms_filled", "level"), "district_id").toPandas()
+    levels = sorted(data.level.dropna().unique())
+    data["level"] = data.level.map({v: k for k, v in enumerate(levels)}).fillna(-1)
+    names = ["longitude", "latitude", "housing_median_age", "total_rooms", "bedrooms_filled", "population", "households", "median_income", "level"]
+    spread = lambda y: ((y - y.mean()) ** 2).sum()
+    parts = {0: data}
+    for node, row in tree.iterrows():
+        part = parts[node]
+        assert len(part) == row.n_districts and np.isclose(part.median_house_value.mean(), row.mean_value)
+        if row.feature is not None:
+            y = part.median_house_value
+            cuts = [(f, (a + b) / 2) for f in names for v in [np.unique(part[f])] for a, b in zip(v, v[1:])]
+            least = min(spread(y[part[f] <= t]) + spread(y[part[f] > t]) for f, t in cuts)
+            left = part[row.feature] <= row.threshold
+            assert np.isclose(spread(y[left]) + spread(y[~left]), least)
+            parts |= {2 * node + 1: part[left], 2 * node + 2: part[~left]}
+    assert len(tree) > 7 and sorted(parts) == tree.index.tolist()
