@@ -27,6 +27,8 @@ WIDTH = 5
 # Bits of the filter that keeps sets without a candidate partner from being moved.
 FILTER_BITS = 1 << 24
 MEMBERS_AT_ONCE = 2048
+# Members of a large group that are compared with all others at first, on average.
+HUBS = 16
 
 
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -117,16 +119,39 @@ def _distinct_groups(shingle: np.ndarray, owner: np.ndarray, seen: set[int]) ->
     return pd.DataFrame({"group": np.repeat(groups, sizes)[rows], "set_id": owner[rows]})
 
 
-def _dealt(groups: DataFrame, everywhere: Column) -> DataFrame:
-    """Rows of groups with several components, as ``group, part, parts, set_id, component``.
+def _parts(groups: DataFrame) -> DataFrame:
+    """Groups cut into parts of a bounded size, as ``group, part, parts, set_id``; a few members go to all parts of their group, to join them."""
+    placed = groups.join(groups.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "group").withColumn("parts", F.ceil(F.col("n") / MEMBERS_AT_ONCE).cast("int"))
+    everywhere = (F.col("parts") > 1) & (F.pmod(F.xxhash64("set_id", F.lit(1)), "n") < HUBS)
+    part = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "parts").cast("int")))
+    return placed.select("group", F.explode(part).alias("part"), "parts", "set_id")
+
+
+def _blocks(groups: DataFrame) -> DataFrame:
+    """How groups with several components are cut into blocks, as ``group, hub, main, apart, joined, cost``.
 
-    A group of many members is cut into parts; rows for which ``everywhere``
-    holds (it may use ``first``, the group's first member) go to all of them.
+    ``main`` is the largest component, of ``joined`` blocks; all other members
+    are in ``apart`` blocks. ``cost`` is the number of rows of :func:`_dealt`.
     """
-    stats = groups.groupBy("group").agg(F.count("*").alias("n"), F.min(F.struct("set_id", "component")).alias("first"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    placed = groups.join(stats, "group").withColumn("parts", F.ceil(F.col("n") / MEMBERS_AT_ONCE).cast("int"))
-    part = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_id"), "parts").cast("int")))
-    return placed.select("group", F.explode(part).alias("part"), "parts", "set_id", "component")
+    sizes = groups.groupBy("group", "component").agg(F.count("*").alias("n"), F.min("set_id").alias("hub"))
+    stats = sizes.groupBy("group").agg(F.sum("n").alias("n"), F.min("hub").alias("hub"), F.max(F.struct("n", "component")).alias("main")).where("n > main.n")
+    blocks = lambda n: F.when(F.col("n") <= MEMBERS_AT_ONCE, 1).otherwise(F.ceil(2 * n / MEMBERS_AT_ONCE)).cast("int")
+    cut = stats.select("group", "hub", "n", "main", blocks(F.col("n") - F.col("main.n")).alias("apart"), blocks(F.col("main.n")).alias("joined"))
+    cost = (F.col("n") - F.col("main.n")) * (F.col("apart") + F.col("joined") - 1) + F.col("main.n") * F.col("apart")
+    return cut.select("group", "hub", F.col("main.component").alias("main"), "apart", "joined", cost.alias("cost"))
+
+
+def _dealt(groups: DataFrame) -> DataFrame:
+    """Rows of groups with several components, as ``group, one, other, blocks, set_id, component``.
+
+    Any two blocks of a group meet once, as ``one`` and ``other``, unless both
+    belong to its largest component, which is joined already.
+    """
+    member = F.xxhash64("set_id")
+    placed = groups.join(_blocks(groups), "group").withColumn("blocks", F.col("apart") + F.col("joined")).withColumn(
+        "block", F.when(F.col("component") == F.col("main"), F.col("apart") + F.pmod(member, "joined")).otherwise(F.pmod(member, "apart")).cast("int"))
+    met = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) & (F.least(k, "block") < F.col("apart")))
+    return placed.withColumn("met", F.explode(met)).select("group", F.least("block", "met").alias("one"), F.greatest("block", "met").alias("other"), "blocks", "set_id", "component")
 
 
 def _nearest(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,8 +178,7 @@ def _nearest(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             i = j = np.zeros(1, dtype=np.int64)
         return np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j]), np.repeat(rows["group"][:1], len(i)), np.repeat(more, len(i))
 
-    dealt = _dealt(groups.withColumn("component", F.col("set_id")), F.col("set_id") == F.col("first.set_id"))
-    rows = dealt.join(sets.select("set_id", "size", "lowest", "bitmap"), "set_id")
+    rows = _parts(groups).join(sets.select("set_id", "size", "lowest", "bitmap"), "set_id")
     return map_groups(rows, ["group", "part"], ["lowest", "set_id"], compare, "a long, b long, `group` long, more int")
 
 
@@ -211,18 +235,36 @@ def overlaps(sets: list[np.ndarray], at_once: int = 4096) -> np.ndarray:
 
 
 def _families(groups: DataFrame, near: DataFrame) -> DataFrame:
-    """Groups that overlap as one, without those that links have joined already, so that a set is moved once.
+    """Groups that links have not joined yet; those that overlap become one where fewer rows are moved that way.
 
     Returns ``group, set_id, component``.
     """
-    placed = groups.join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    apart = placed.groupBy("group").agg(F.min("set_id").alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    families = connected_components(placed.join(apart, "group").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
-    members = families.select(F.col("component").alias("group"), F.col("node").alias("set_id"))
-    return members.join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    with_component = lambda members: members.join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = with_component(groups)
+    apart = stored(placed.join(_blocks(placed).select("group", "hub", "cost"), "group"), "apart-groups")
+    families = connected_components(apart.select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
+    merged = with_component(families.select(F.col("component").alias("group"), F.col("node").alias("set_id")))
+    single = apart.select("group", "hub", "cost").distinct().join(families.select(F.col("node").alias("hub"), F.col("component").alias("family")), "hub")
+    costs = single.groupBy("family").agg(F.sum("cost").alias("single")).join(_blocks(merged).select(F.col("group").alias("family"), "cost"), "family")
+    costs = stored(costs.select("family", (F.col("cost") <= F.col("single")).alias("as_one")), "families")
+    alone = single.join(costs.where("not as_one"), "family").select("group")
+    return merged.join(costs.where("as_one").select(F.col("family").alias("group")), "group", "left_semi").unionByName(
+        apart.select("group", "set_id", "component").join(alone, "group", "left_semi"))
+
+
+def _able_to_link(dealt: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``dealt`` whose set can be similar to one of another component in the same two blocks, by their bitmaps."""
+    def able(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+        i, j = candidate_pairs(list(rows["bitmap"]), rows["size"], percent)
+        live = np.unique(np.concatenate([i, j])[np.tile(rows["component"][i] != rows["component"][j], 2)])
+        return tuple(rows[c][live] for c in ("group", "one", "other", "set_id", "component"))
+
+    wanted = described.join(dealt.select("set_id").distinct(), "set_id", "left_semi")
+    bitmaps = wanted.groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("size", "lowest", "bitmap")])
+    return map_groups(dealt.join(bitmaps, "set_id"), ["group", "one", "other"], ["lowest", "set_id"], able, "`group` long, one int, other int, set_id long, component long")
 
 
-def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _links_between(docs: DataFrame, described: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each group, from whole sets: one for each two components that links join."""
     def join(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         ids, first = np.unique(rows["set_id"], return_index=True)  # copies may repeat
@@ -241,8 +283,10 @@ def _links_between(docs: DataFrame, groups: DataFrame, percent: int) -> DataFram
                 out.append((ids[a], ids[b]))
         return tuple(np.array(out, dtype=np.int64).reshape(-1, 2).T)
 
-    dealt = stored(_dealt(groups, F.col("component") != F.col("first.component")), "open-groups")
-    return map_groups(dealt.join(_whole_sets(docs, dealt), "set_id"), ["group", "part"], ["set_id"], join, "a long, b long").distinct()
+    dealt = stored(_dealt(groups), "open-groups")
+    small = dealt.where("blocks = 2").drop("blocks")
+    able = stored(small.unionByName(_able_to_link(dealt.where("blocks > 2"), described, percent)), "able-to-link")
+    return map_groups(able.join(_whole_sets(docs, able), "set_id"), ["group", "one", "other"], ["set_id"], join, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -273,7 +317,7 @@ def similar_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
     near = connected_components(links).withColumnRenamed("node", "set_id")
     members = nearest.where("more = 1").select("group", F.explode(F.array("a", "b")).alias("set_id")).unionByName(
         groups.join(nearest.where("more = 2").select("group").distinct(), "group"))
-    links = links.unionByName(_links_between(docs, _families(members.distinct(), near), percent))
+    links = links.unionByName(_links_between(docs, described, _families(members.distinct(), near), percent))
     near = connected_components(links).withColumnRenamed("node", "set_id")
     labelled = sets.select("set_id", "first_doc").join(near, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))

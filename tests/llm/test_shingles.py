@@ -69,6 +69,29 @@ def test_all_links_are_found(spark, monkeypatch, at_once):
     assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == expected(rows)
 
 
+def test_large_groups_are_compared_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "MEMBERS_AT_ONCE", 40)
+    component = {k: 1000 if k >= 250 else k for k in range(400)}  # the first member is not in the largest component
+    groups = spark.createDataFrame([(7, k, c) for k, c in component.items()], "`group` long, set_id long, component long")
+    met = {}
+    for r in shingles._dealt(groups).collect():
+        met.setdefault((r["one"], r["other"]), []).append(r["set_id"])
+    assert max(map(len, met.values())) <= 80
+    pairs = {(a, b) for ids in met.values() for a in ids for b in ids if a < b}
+    assert pairs >= {(a, b) for b in component for a in range(b) if component[a] != component[b]}
+    assert shingles._blocks(groups).first()["cost"] == sum(map(len, met.values()))
+
+
+def test_a_passage_in_many_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "MEMBERS_AT_ONCE", 20)
+    draw = random.Random(5)  # texts of invented words
+    passage = [f"p{k}" for k in range(30)]
+    texts = [passage + [f"w{draw.randrange(10**6)}" for _ in range(draw.randint(20, 60))] for _ in range(150)]
+    texts += [t[:-1] + ["changed"] for t in texts[::10]]
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == expected(rows)
+
+
 def test_odd_rows(spark, odd_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.where("doc_id is not null").collect()]
     assert found(odd_docs.where("doc_id is not null")) == expected(rows)
