@@ -24,7 +24,11 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# An equals sign is padding at the end of a token; elsewhere it separates a name from its value.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]+(?:=+(?![A-Za-z0-9+/_=-]))?")
+LEAST_LENGTH = 16
+# Names and paths may stand before a secret, joined by signs that only one of the two base64 alphabets has.
+PARTS = (re.compile(r"[A-Za-z0-9+/=]+"), re.compile(r"[A-Za-z0-9_=-]+"), re.compile(r"[A-Za-z0-9=]+"))
 
 # Encodings by name, from the narrowest alphabet to the widest.
 ENCODINGS = (
@@ -75,6 +79,31 @@ def randomness(token: str) -> tuple[str, float] | None:
     return name, min(1.0, 4 * min(uniform, mixed, runs, serial))
 
 
+def random_parts(text: str) -> list[tuple[int, int, str, float]]:
+    """Tested tokens of a text as (start, end, encoding, p-value), in order.
+
+    A token that fits no encoding or is clearly not random is also tested in
+    parts between separators; of parts that overlap, the longest one that may
+    be random counts.
+    """
+    out = []
+    for m in TOKEN.finditer(text):
+        if m.end() - m.start() < LEAST_LENGTH:
+            continue
+        whole = randomness(m[0])
+        if whole and whole[1] >= 1 / BINS:
+            out.append((m.start(), m.end(), *whole))
+            continue
+        spans = {(part.start(), part.end()) for parts in PARTS for part in parts.finditer(text, m.start(), m.end()) if LEAST_LENGTH <= part.end() - part.start() < len(m[0])}
+        tested = [(a, b, *result) for a, b in spans if (result := randomness(text[a:b])) and result[1] >= 1 / BINS]
+        taken: list[tuple[int, int, str, float]] = []
+        for part in sorted(tested, key=lambda t: (t[0] - t[1], t[0])):
+            if all(part[1] <= a or b <= part[0] for a, b, *_ in taken):
+                taken.append(part)
+        out += sorted(taken) or ([(m.start(), m.end(), *whole)] if whole else [])
+    return out
+
+
 def length_class(n: int) -> int:
     """Lengths by half powers of two: longer tokens are easier to tell from words."""
     return int(2 * math.log2(n))
@@ -92,9 +121,9 @@ def candidates(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 text = text if isinstance(text, str) else ""
                 spans, found = known_spans(text), []
-                for m in TOKEN.finditer(text):
-                    if any(c.isdigit() for c in m[0]) and not any(a < m.end() and m.start() < b for a, _, b in spans) and (result := randomness(m[0])):
-                        found.append({"start": m.start(), "end": m.end(), "group": f"{result[0]}:{length_class(m.end() - m.start())}", "p": result[1]})
+                for start, end, coding, p in random_parts(text):
+                    if not any(a < end and start < b for a, _, b in spans):
+                        found.append({"start": start, "end": end, "group": f"{coding}:{length_class(end - start)}", "p": p})
                 known.append([{"start": a, "kind": k, "end": b} for a, k, b in spans])
                 tested.append(found)
             yield pd.DataFrame({"id": batch["id"], "known": known, "tested": tested})
