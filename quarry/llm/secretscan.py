@@ -37,6 +37,8 @@ ENCODINGS = (
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"), ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"))
 _CODES = [(name, len(letters), frozenset(letters), {c: k for k, c in enumerate(letters)}) for name, letters in ENCODINGS]
 BINS = 50
+# Weight, in tokens, of what other lengths of an encoding say about a group; it fades as the group grows.
+PRIOR = 20
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -138,14 +140,20 @@ def thresholds(histogram: dict[str, np.ndarray], false_share: float = 0.05) -> d
     """For each group the lowest p-value to report, so that at most about ``false_share`` of the reports are not random.
 
     ``histogram`` counts p-values in equal bins of [0, 1]. Groups in which no threshold does get 2.
+    Groups lean on those of the same encoding, the more the nearer their lengths are. The number of
+    random tokens is known to about the root of the number reported, which is allowed for.
     """
     out = {}
-    for group, counts in histogram.items():
+    places = {group: group.partition(":")[::2] for group in histogram}
+    for group, own in histogram.items():
+        coding, length = places[group]
+        near = sum(0.5 ** abs(int(other or 0) - int(length or 0)) * histogram[g] for g, (name, other) in places.items() if name == coding)
+        counts = own + PRIOR * near / near.sum()
         half = len(counts) // 2
         random_in_bin = counts[half:].sum() / (len(counts) - half)
         reported = counts[::-1].cumsum()[::-1]
         expected = random_in_bin * np.arange(len(counts), 0, -1)
-        good = np.flatnonzero((reported > 0) & (reported - expected <= false_share * reported + np.sqrt(reported) * (reported < 100)))
+        good = np.flatnonzero((reported > 0) & (reported - expected <= false_share * reported + np.sqrt(reported)))
         good = good[good > 0]  # the first bin holds the words
         out[group] = good[0] / len(counts) if len(good) else 2.0
     return out
