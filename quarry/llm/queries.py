@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, shingles, vectors
+from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, sharding, shingles, vectors
 from .storage import stored
 
 
@@ -98,3 +98,12 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles, directly or through others."""
     return shingles.similar_documents(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
+    """Shard of every document and its place there, and the shard it would have if there were one more."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    dealt = docs.select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), sharding.shard_of(F.col("doc_id"), [1.0] * shards).alias("shard"))
+    return sharding.with_slots(dealt, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1)).alias("grown_shard"))
