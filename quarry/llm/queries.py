@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, sharding, shingles, vectors
+from . import alignment, fingerprints, language, lines, maintext, mixture, packing, quality, secretscan, sharding, shingles, vectors
 from .storage import stored
 
 
@@ -107,3 +107,14 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
     dealt = docs.select("doc_id", (F.octet_length(raw) + 8).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"), sharding.shard_of(F.col("doc_id"), [1.0] * shards).alias("shard"))
     return sharding.with_slots(dealt, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", sharding.shard_of(F.col("doc_id"), [1.0] * (shards + 1)).alias("grown_shard"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    load = lambda: (alignment.byte_tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken")), alignment.piece_tokenizer(os.path.join(folder, "piece_bpe_32k.model")))
+    found = alignment.aligned_tokens(read_table(spark, root, "documents", ["doc_id", "text"]), load)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = stored(found.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), F.size("links").cast("long").alias("n_links"), "links", digest.alias("groups_sha256")), "aligned-tokens")
+    scored = alignment.with_link_scores(aligned, alignment.link_counts(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
