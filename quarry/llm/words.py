@@ -49,12 +49,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a batch into runs of texts of about ``CHUNK_BYTES``: (index of the first, their UTF-8 bytes)."""
+def chunks(texts: Sequence[str | None], most: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a batch into runs of texts of about ``most`` bytes: (index of the first, their UTF-8 bytes)."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
         raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-        if held and size + len(raw) > CHUNK_BYTES:
+        if held and size + len(raw) > most:
             yield first, held
             first, held, size = i, [], 0
         held.append(raw)
@@ -63,12 +63,17 @@ def chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs [start, end) of 64-bit values."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[: len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end) of UTF-8 bytes, with A-Z lower-cased."""
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return run_hashes(_BYTE_VALUES[data], starts, ends)
 
 
 def joined(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,7 @@ def test_ranks_give_the_ids_of_the_whole_tokenizer(folder, tokenizers):
 
 def plain_alignment(text, first, second):
     """Groups and links, from the set of all ends."""
-    a, b = (first.encode(text), second.encode(text)) if text else ([], [])
+    a, b = (side.encode(text) for side in (first, second)) if text else ([], [])
     if not text or any(b"".join(t.tokens[k] for k in ids) != b" " + text.encode() for t, ids in ((first, a), (second, b))):
         return 0, 0, [], []
     groups, links, i, j, at_a, at_b = [], [], 0, 0, 0, 0
@@ -53,7 +53,7 @@ def plain_alignment(text, first, second):
     return len(a), len(b), groups, links
 
 
-ODD = [None, "", " ", "  two  spaces ", "a▁b", "<s>plain</s> <|endoftext|>", "漢字かな交じり文 と emoji 🙂🙂", "\x00\x01 nul", "Ünïcödé naïveté\n\n\tTabs\r\n", "don't we'll 3.14159", "word " * 20_000, "x" * 5000, "same text", "same text"]
+ODD = [None, "", " ", "  two  spaces ", "a▁b", "<s>plain</s> <|endoftext|>", "漢字かな交じり文 と emoji 🙂🙂", "\x00\x01 nul", "Ünïcödé naïveté\n\n\tTabs\r\n", "é é\xa0 \xa0é \x85 é\u3000 \u3000 × \x1c  \x7f ß", "don't we'll 3.14159", "word " * 20_000, "x" * 5000, "same text", "same text"]
 
 
 def test_every_document_equals_plain_alignment(spark, tokenizers, folder, tmp_path, sf):
@@ -72,14 +72,6 @@ def test_every_document_equals_plain_alignment(spark, tokenizers, folder, tmp_pa
         assert tuple(found[doc_id]) == (doc_id, n_a, n_b, len(groups), len(links), sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links), digest), doc_id
 
 
-def test_windows_are_forgotten_in_time(tokenizers, monkeypatch):
-    monkeypatch.setattr(alignment, "REMEMBERED_WINDOWS", 3)
-    aligner = alignment.Aligner(*tokenizers)
-    text = "Some words of a sentence, some words again."
-    assert ";".join(w.groups for w in aligner.windows(*aligner.encode(text))) == ";".join(plain_alignment(text, *tokenizers)[2])
-    assert len(aligner.known) <= 3
-
-
 def test_empty_table(spark, odd_docs, tokenizers, folder, tmp_path):
     odd_docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.aligned_tokenizers(spark, str(tmp_path), folder).count() == 0
