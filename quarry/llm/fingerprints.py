@@ -44,15 +44,11 @@ def with_spots(rows: DataFrame, text: str, out: str, anchors: list[str] = ANCHOR
     return rows.withColumn(out, F.array_sort(F.array_distinct(chains))).drop(words, places, content)
 
 
-def likeness(a: Column, b: Column, least: float = 0.1) -> Column:
-    """Jaccard similarity of two sets of chains.
-
-    Sets whose sizes alone keep it below ``least`` are not compared and get 0;
-    two empty sets get 1.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two sets of chains; two empty sets get 1."""
     common = F.size(F.array_intersect(a, b))
-    return F.when(large == 0, 1.0).when(small < least * large, 0.0).otherwise(common / (large + small - common))
+    either = F.size(a) + F.size(b) - common
+    return F.when(either == 0, 1.0).otherwise(common / either)
 
 
 def fingerprint(spots: Column) -> Column:

@@ -39,7 +39,7 @@ def test_edited_texts_and_likeness(spark, sf, docs_of):
     for near, others in ((out.near_edited, [set(s) for s in out.edited_spots]), (out.near_next, sets[1:] + sets[:1])):
         for value, a, b in zip(near, sets, others):
             exact = len(a & b) / len(a | b) if a | b else 1.0
-            assert abs(value - exact) < 1e-9 or (value == 0 and min(len(a), len(b)) < 0.1 * max(len(a), len(b)))
+            assert abs(value - exact) < 1e-9
     assert out.near_edited.mean() > 0.5 > 0.05 > out.near_next.mean()
 
 
