@@ -21,9 +21,14 @@ from quarry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a text in some language; set ``lang`` of the others to the language found."""
+    """Drop documents without a text in some language; set ``lang`` of the others to the language found.
+
+    Where no document names its language, there is nothing to learn from and all are kept.
+    """
     prepare(spark)
     model = language.fit_language_model(docs, F.lit(True))
+    if not model.languages:
+        return docs
     found = language.with_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return found.where(F.col("found.lang") != language.UNKNOWN).select(F.col("row").withField("lang", F.col("found.lang")).alias("row")).select("row.*")
 

@@ -62,6 +62,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its softmax score; texts without a letter are unknown, with score 0."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         sets = ngram_sets(texts).astype(np.float32)
         margins = (sets @ self.weights) / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1))
         odds = np.exp(4.0 * (margins - margins.max(axis=1, keepdims=True)).astype(np.float64))
@@ -85,7 +87,8 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
 def fit_language_model(docs: DataFrame, learn_from: Column, max_rows: int = 4000) -> LanguageModel:
     """Fit on the texts and ``lang`` of at most about ``max_rows`` rows for which ``learn_from`` holds.
 
-    Rows without a text or ``lang`` are left out. Raises ``ValueError`` if none is left.
+    Rows without a text or ``lang`` are left out. If none is left, the model
+    knows no language and finds every text unknown.
     """
     usable = docs.where(learn_from & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
 
@@ -96,7 +99,7 @@ def fit_language_model(docs: DataFrame, learn_from: Column, max_rows: int = 4000
 
     rows = bounded_sample(usable, "doc_id", max_rows).mapInPandas(features, "doc_id long, lang string, grams binary").collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((N_FEATURES, 0), dtype=np.float32))
     rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["grams"]))
     return LanguageModel.fit(np.stack([np.frombuffer(r["grams"], dtype=np.uint8) for r in rows]), [r["lang"] for r in rows])
 

@@ -99,7 +99,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, learn_from: Column, ma
     """Fit on whole texts with a ``quality`` of 0 or 1, at most about ``max_rows`` of those for which ``learn_from`` holds.
 
     ``labels`` has ``doc_id`` and ``quality``; rows without one are left out.
-    Raises ``ValueError`` unless both classes occur.
+    Unless both classes occur, every text gets the score 0.5.
     """
     labelled = bounded_sample(labels.where(learn_from & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id", max_rows)
 
@@ -111,7 +111,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, learn_from: Column, ma
     rows.sort(key=lambda r: (r["doc_id"], r["row"]))
     quality = np.array([r["quality"] for r in rows], dtype=np.int64)
     if len(set(quality.tolist())) < 2:
-        raise ValueError("texts of both qualities are needed to learn from")
+        nothing = np.zeros(1 << FEATURE_BITS)
+        return QualityModel(nothing, nothing, 0.0, 1.0, 0.0)
     return QualityModel.fit([np.frombuffer(r["row"], dtype=np.int32) for r in rows], quality)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import language, quality, queries
@@ -29,8 +28,8 @@ def test_language_of_odd_texts(spark, odd_docs):
     assert [n == "und" for n in names[:-2]] == [not any(c.isalpha() for c in t or "") for t in ODD_TEXTS]
     found = language.with_language(odd_docs, model)
     assert found.columns == [*odd_docs.columns, "found"] and found.count() == odd_docs.count()
-    with pytest.raises(ValueError):
-        language.fit_language_model(odd_docs.limit(0), F.lit(True))
+    unlearned = language.fit_language_model(odd_docs.limit(0), F.lit(True))
+    assert {tuple(r["found"]) for r in language.with_language(odd_docs, unlearned).collect()} == {("und", 0.0)}
 
 
 def test_quality_of_held_out_documents(spark, data_dir):
@@ -49,5 +48,5 @@ def test_quality_of_odd_texts(spark, odd_docs):
     scored = quality.with_quality(odd_docs, quality.fit_quality_model(odd_docs, labels, F.lit(True))).select("text", "score").collect()
     assert len(scored) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in scored)
     assert len({r["score"] for r in scored if not (r["text"] or "").strip()}) == 1
-    with pytest.raises(ValueError):
-        quality.fit_quality_model(odd_docs, labels.where("quality = 1"), F.lit(True))
+    unlearned = quality.fit_quality_model(odd_docs, labels.where("quality = 1"), F.lit(True))
+    assert {r["score"] for r in quality.with_quality(odd_docs, unlearned).collect()} == {0.5}
