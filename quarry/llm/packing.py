@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from . import words
 
 # Distinct words whose token ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 200_000
 
 # Byte classes: 0 white space, 1 letters, 2 digits, 3 punctuation, 4 bytes that are never cut from their neighbours.
 _CLASS = np.full(256, 4, dtype=np.uint8)

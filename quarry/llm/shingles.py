@@ -27,6 +27,8 @@ WIDTH = 5
 # Bits of the filter that keeps sets without a candidate partner from being moved.
 FILTER_BITS = 1 << 24
 MEMBERS_AT_ONCE = 2048
+# Documents among which a task looks for frequent shingles.
+DOCS_AT_ONCE = 10_000
 # Members of a large group that are compared with all others at first, on average.
 HUBS = 16
 
@@ -49,13 +51,21 @@ def frequent_shingles(docs: DataFrame, share: float = 0.0003) -> np.ndarray:
     frequent in its own part, so at most the average set size divided by
     ``share`` of them are left. Results do not depend on them, only speed.
     """
+    def frequent(sets: dict[int, np.ndarray], n_docs: int) -> pd.DataFrame:
+        found, n = np.unique(np.concatenate([*sets.values(), np.zeros(0, dtype=np.uint64)]), return_counts=True)
+        often = n >= max(3, share * n_docs)
+        return pd.DataFrame({"shingle": found[often].astype(np.int64), "n": n[often]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets: dict[int, np.ndarray] = {}
+        n_docs = 0
         for batch in batches:
-            sets = list({set_id(s): s for s in shingle_sets(batch["text"]) if len(s)}.values())
-            if sets:
-                found, n = np.unique(np.concatenate(sets), return_counts=True)
-                often = n >= max(3, share * len(batch))
-                yield pd.DataFrame({"shingle": found[often].astype(np.int64), "n": n[often]})
+            sets.update((set_id(s), s) for s in shingle_sets(batch["text"]) if len(s))
+            n_docs += len(batch)
+            if n_docs >= DOCS_AT_ONCE:
+                yield frequent(sets, n_docs)
+                sets, n_docs = {}, 0
+        yield frequent(sets, n_docs)
 
     least = share * docs.count()
     found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
