@@ -44,9 +44,9 @@ def build_session(master: str = "local[8]", app: str = "quarry",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session settings that results depend on and ship this package to executors."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
+    """Pin the session settings that results and the memory of Python workers depend on, and ship this package to executors."""
+    for name in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled", "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        spark.conf.set(name, DEFAULT_CONF[name])
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     return spark
