@@ -119,6 +119,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders in ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return sorted(f.getPath().getName() for f in found)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     if path.startswith("file:"):

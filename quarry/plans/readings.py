@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from ..core.keyed import maybe_broadcast
 from ..core.moments import _partials, merge_partials
 from ..core.position import position_within
 from ..core.quantiles import exact_median
-from ..core.session import job_path, path_exists
+from ..core.session import folder_names, job_path, path_exists
 from ..operators import timeseries as tsr
 from ..sources.tables import read_table
 
@@ -47,20 +46,22 @@ def upsert_readings(arriving: DataFrame, target: str) -> DataFrame:
     """Merge rows into the table kept below ``target``, one row per (series_id, ts), and return it.
 
     A stored row stays unless an arriving one is a later correction. Each call
-    writes a new version and then names it in ``current``; a run that stops
-    before that leaves the last version in place, and repeating it changes nothing.
+    writes a new numbered version; the newest one that was written to its end
+    is the table. A run that stops on the way leaves it in place, and
+    repeating a run changes nothing.
     """
     spark = arriving.sparkSession
+    versions = folder_names(spark, target)
+    complete = [v for v in versions if path_exists(spark, f"{target}/{v}/_SUCCESS")]
     rows = arriving
-    if path_exists(spark, f"{target}/current"):
-        last = spark.read.text(f"{target}/current").first()[0]
-        rows = spark.read.schema(arriving.schema).parquet(f"{target}/{last}").unionByName(arriving).distinct()
+    if complete:
+        rows = spark.read.schema(arriving.schema).parquet(f"{target}/{max(complete)}").unionByName(arriving).distinct()
         rows = tsr.merge_latest(rows, [SERIES, "ts"], "ingested_at", "value", ["zone"]).select(*arriving.columns)
-    version = f"version-{uuid.uuid4().hex[:12]}"
+    number = int(versions[-1].split("-")[1]) + 1 if versions else 1
+    version = f"{target}/version-{number:09d}"
     # The merge already hash-partitions by (series, ts), which stays balanced when one series dominates.
-    rows.sortWithinPartitions(SERIES, "ts").write.parquet(f"{target}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target}/current")
-    return spark.read.parquet(f"{target}/{version}")
+    rows.sortWithinPartitions(SERIES, "ts").write.parquet(version)
+    return spark.read.parquet(version)
 
 
 READINGS_MERGE_SQL = """

@@ -78,6 +78,16 @@ def test_upserts_in_any_order_give_the_same_table(spark, tiny):
     assert {tuple(r) for r in out.collect()} == want and out.count() == len(want)
 
 
+def test_a_stopped_upsert_loses_no_row(spark, tiny):
+    clean = readings.merged(spark, tiny).where("series_id % 2 = 0").cache()
+    target = fresh_path(spark, "test-upsert")
+    readings.upsert_readings(clean, target)
+    # A version made up for the test, as a run leaves it that stops while it writes.
+    clean.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version-000000002")
+    out = readings.upsert_readings(clean.limit(3), target)
+    assert {tuple(r) for r in out.collect()} == {tuple(r) for r in clean.collect()}
+
+
 def test_only_invalid_gdp_rows_are_quarantined(spark, tmp_path):
     # Rows made up for the test: the same area with a valid and an invalid number.
     rows = [("A", "1,234.5", "2015"), ("A", "12x", "2015"), ("B", "n/a", None), ("C", "5", "soon")]
