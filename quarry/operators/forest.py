@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 # Rows that are compared with all draws at once.
 ROWS_AT_ONCE = 256
@@ -53,7 +53,7 @@ def exact_draws(rows: DataFrame, keys: list[str], n_draws: int, size: int, seed:
             yield held
 
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *keys))
-    schema = StructType([*keyed.schema.fields]).add("draw", "int").add("_order", "long")
+    schema = StructType([*keyed.schema.fields]).add("draw", IntegerType()).add("_order", LongType())
     kept = keyed.mapInPandas(smallest, schema).withColumn("_part", F.spark_partition_id() % 64)
     for group in (["draw", "_part"], ["draw"]):  # in two steps, so that no task meets the lists of all others
         kept = kept.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("_order"))).where(F.col("rank") <= size)
