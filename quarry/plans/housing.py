@@ -25,6 +25,7 @@ from ..core.session import job_path, path_exists
 from ..operators import features as fe
 from ..operators import models as mo
 from ..operators import sgd
+from ..operators.margins import fit_support_vectors
 from ..operators.split import id_hash_test, stratified_split
 from ..sources.tables import table_identity
 from . import districts as ds
@@ -434,9 +435,7 @@ def district_svr(spark: SparkSession, root: str) -> DataFrame:
     y_std = y_std or 1.0
     z = stand.transform(rows).withColumn("x", F.array(*LINEAR_FEATURES))
     n_train = train.count()
-    w = sgd.sgd_train(z.filter(~F.col("is_test")).withColumn("y", F.array(F.col(LABEL)))
-                      .withColumn("m", F.array(F.lit(True))), "x", "y", "m", 1, loss="epsilon_insensitive",
-                      alpha=1.0 / max(n_train, 1), rounds=10, eta0=0.05, seed=SEED, order_key="district_id")
+    w = fit_support_vectors(z.filter(~F.col("is_test")), "x", LABEL, C=1.0, epsilon=0.0).weights[None, :]
     sc = sgd.scores(z.filter("is_test").withColumn("truth", F.col(LABEL) * F.lit(y_std) + F.lit(y_mean)), "x", w,
                     ["district_id", "truth"])
     pred = F.element_at("scores", 1) * F.lit(y_std) + F.lit(y_mean)
