@@ -29,6 +29,21 @@ def id_hash_test(col: Column, ratio: float = 0.2) -> Column:
     return id_hash_byte(col).cast("double") < F.lit(256.0 * ratio)
 
 
+def random_split(df: DataFrame, id_col: str, shares: dict[str, float], rest: str, seed: int) -> DataFrame:
+    """Draw parts of exactly ``floor(share · n)`` of the n distinct ids; all others are in part ``rest``.
+
+    Only the seed and the ids decide, so repeated rows and their order do not matter.
+    """
+    ids = df.select(id_col).distinct()
+    n = ids.count()
+    ranked = position_within(ids.withColumn("_u", uniform(seed, id_col)), [], [F.col("_u"), F.col(id_col)], "_u", out="_pos", uniform=True, n_rows=n)
+    part, end = F.lit(rest), sum(int(share * n + 1e-9) for share in shares.values())
+    for name, share in reversed(shares.items()):
+        part = F.when(F.col("_pos") < end, name).otherwise(part)
+        end -= int(share * n + 1e-9)
+    return ranked.select(id_col, part.alias("part"))
+
+
 def largest_remainder_quotas(counts: dict, total_quota: int) -> dict:
     """Per-stratum quotas: floor shares plus one for the largest remainders (ties by smaller stratum)."""
     n = sum(counts.values())

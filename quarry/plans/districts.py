@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..core.keyed import uniform_sql
 from ..core.quantiles import exact_median
 from ..operators import aggregate as agg
-from ..operators.split import id_hash_test, stratified_split
+from ..operators.split import id_hash_test, random_split, stratified_split
 from ..sources.tables import read_table
 
 NUMERIC = ["longitude", "latitude", "housing_median_age", "total_rooms", "total_bedrooms",
@@ -257,3 +258,15 @@ SELECT income_cat, n_s / n AS overall_share, quota / t AS stratified_share, h_s
        100.0 * ((h_s / h_all) / (n_s / n) - 1) AS hash_error_pct
 FROM x
 """
+
+
+def district_random_split(spark: SparkSession, root: str) -> DataFrame:
+    """A random fifth of the districts for tests, a fifth for validation and the rest for training, in exact numbers."""
+    return random_split(read_table(spark, root, "districts", ["district_id"]), "district_id", {"test": 0.2, "valid": 0.2}, "train", SEED)
+
+
+DISTRICT_RANDOM_SPLIT_SQL = f"""
+WITH d AS (SELECT DISTINCT district_id FROM districts),
+r AS (SELECT district_id, row_number() OVER (ORDER BY {uniform_sql(SEED, "district_id")}, district_id) AS k, count(*) OVER () // 5 AS fifth FROM d)
+SELECT district_id, CASE WHEN k <= fifth THEN 'test' WHEN k <= 2 * fifth THEN 'valid' ELSE 'train' END AS part FROM r
+"""

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..core.keyed import uniform
@@ -25,6 +26,7 @@ from ..core.session import job_path, path_exists
 from ..operators import features as fe
 from ..operators import models as mo
 from ..operators import sgd
+from ..operators.factor import tall_qr
 from ..operators.margins import fit_support_vectors
 from ..operators.split import id_hash_test, stratified_split
 from ..sources.tables import table_identity
@@ -441,3 +443,16 @@ def district_svr(spark: SparkSession, root: str) -> DataFrame:
     pred = F.element_at("scores", 1) * F.lit(y_std) + F.lit(y_mean)
     return sc.agg(F.lit(n_train).cast("long").alias("n_train"), F.count(F.lit(1)).cast("long").alias("n_test"),
                   F.sqrt(F.avg((pred - F.col("truth")) ** 2)).alias("test_rmse"))
+
+
+def district_collinearity(spark: SparkSession, root: str) -> DataFrame:
+    """Singular values of the standardised features, largest first; the loadings of small ones name features that repeat each other."""
+    finite = [F.abs(F.col(c)) < float("inf") for c in LINEAR_FEATURES]
+    rows = linear_rows(spark, root).where(reduce(Column.__and__, finite)).cache()
+    stats = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in LINEAR_FEATURES for f in (F.mean, F.stddev_pop, F.min, F.max)]).first()
+    scaled = [(F.col(c) - F.lit(stats[f"mean_{c}"])) / F.lit(stats[f"stddev_pop_{c}"] if stats[f"min_{c}"] != stats[f"max_{c}"] else 1.0) for c in LINEAR_FEATURES]
+    factor = tall_qr(rows.select(F.array(*scaled).alias("x")), "x")
+    _, values, right = np.linalg.svd(factor if factor.size else np.zeros((1, len(LINEAR_FEATURES))))
+    values = np.append(values, np.zeros(len(right) - len(values)))
+    out = [(k, float(v), dict(zip(LINEAR_FEATURES, row.tolist()))) for k, (v, row) in enumerate(zip(values, right), 1)]
+    return spark.createDataFrame(out, "component int, singular_value double, loadings map<string,double>")

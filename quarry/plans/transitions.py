@@ -5,7 +5,7 @@ Exact repeated rows count once everywhere (``distinct_steps``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..core.keyed import uniform
@@ -56,6 +56,35 @@ SELECT episode_id, step, CASE WHEN sd = 0 THEN 0.0 ELSE (discounted_return - mu)
 """
 
 
+def policy_gradient(spark: SparkSession, root: str) -> DataFrame:
+    """Which actions each state should take more or less often: one policy-gradient step from the log.
+
+    The logged shares of the actions of a state are its policy, a softmax over
+    one preference per action. ``gradient`` is the mean over all steps of the
+    normalised return times the gradient of the log-probability of the action
+    taken. Sums per state and action suffice for it.
+    """
+    steps = ep.discounted_returns(distinct_steps(spark, root), "episode_id", "step", "reward", RETURN_DISCOUNT) \
+        .select("state", "action", "discounted_return").cache()
+    cells = ep.standardize(steps, "discounted_return", "weight").groupBy("state", "action") \
+        .agg(F.count(F.lit(1)).alias("n_steps"), F.sum("weight").alias("weight"))
+    state = Window.partitionBy("state")
+    share = F.col("n_steps") / F.sum("n_steps").over(state)
+    push = (F.col("weight") - share * F.sum("weight").over(state)) / F.lit(float(max(steps.count(), 1)))
+    return cells.select("state", "action", "n_steps", share.alias("probability"), push.alias("gradient"))
+
+
+POLICY_GRADIENT_SQL = f"""
+WITH s AS (SELECT DISTINCT episode_id, step, state, action, reward, next_state, continues, policy FROM transitions),
+w AS ({NORMALIZED_RETURNS_SQL.strip()}),
+p AS (SELECT state, action, count(*) / sum(count(*)) OVER (PARTITION BY state) AS probability FROM s GROUP BY state, action)
+SELECT p.state, p.action, count(*) FILTER (s.action = p.action) AS n_steps, p.probability,
+       sum(w.normalized * (CASE WHEN s.action = p.action THEN 1 ELSE 0 END - p.probability)) / (SELECT count(*) FROM s) AS gradient
+FROM p JOIN s ON s.state = p.state JOIN w ON w.episode_id = s.episode_id AND w.step = s.step
+GROUP BY p.state, p.action, p.probability
+"""
+
+
 def transition_model(spark: SparkSession, root: str) -> DataFrame:
     """Estimated transition probabilities, mean rewards and terminal shares."""
     return ep.transition_model(distinct_steps(spark, root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from quarry.operators import factor
-from quarry.plans import embeddings
+from quarry.plans import embeddings, housing
 
 
 def table(spark, x):
@@ -44,3 +44,13 @@ def test_spectrum_of_the_embeddings(spark, sf, tmp_path):
     odd = [(None,), ([1.0, None],), ([float("nan"), 1.0],), ([1.0],), ([0.0, 2.0],), ([3.0, 0.0],)]
     spark.createDataFrame(odd, "embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
     assert np.allclose(sorted(r["singular_value"] for r in embeddings.embedding_spectrum(spark, str(tmp_path)).collect()), [2, 3])
+
+
+def test_collinear_district_features(spark, sf):
+    found = housing.district_collinearity(spark, sf).toPandas()
+    x = housing.linear_rows(spark, sf).select(*housing.LINEAR_FEATURES).toPandas().to_numpy()
+    z = (x - x.mean(0)) / x.std(0)
+    values = found["singular_value"].to_numpy()
+    assert np.allclose(values, np.linalg.svd(z, compute_uv=False), rtol=0, atol=1e-10 * values[0])
+    right = np.array([[row[c] for c in housing.LINEAR_FEATURES] for row in found["loadings"]])
+    assert np.allclose(right @ right.T, np.eye(len(right))) and np.allclose(np.linalg.norm(z @ right.T, axis=0), values)

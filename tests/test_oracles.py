@@ -10,11 +10,11 @@ from quarry.plans import digits, districts, passengers, readings, transitions, w
 CASES = [
     (districts, "district_features"), (districts, "district_profile"), (districts, "proximity_counts"),
     (districts, "value_correlations"), (districts, "district_histograms"), (districts, "geo_density_grid"),
-    (districts, "district_split_by_id"), (districts, "income_strata_split"), (districts, "sampling_bias"),
+    (districts, "district_split_by_id"), (districts, "district_random_split"), (districts, "income_strata_split"), (districts, "sampling_bias"),
     (wellbeing, "gdp_parse"), (wellbeing, "country_stats"), (wellbeing, "life_satisfaction_regression"),
-    (wellbeing, "life_satisfaction_ridge"), (wellbeing, "life_satisfaction_knn"), (wellbeing, "indicator_margins"),
+    (wellbeing, "life_satisfaction_ridge"), (wellbeing, "life_satisfaction_knn"), (wellbeing, "indicator_margins"), (wellbeing, "wellbeing_gaps"),
     (transitions, "episode_returns"), (transitions, "normalized_returns"), (transitions, "transition_model"),
-    (transitions, "state_distribution"), (transitions, "policy_summary"),
+    (transitions, "state_distribution"), (transitions, "policy_summary"), (transitions, "policy_gradient"),
     (passengers, "survival_rates"), (passengers, "passenger_titles"), (passengers, "passenger_imputed"),
     (passengers, "passenger_best_splits"),
     (readings, "readings_merge"), (readings, "readings_hourly"), (readings, "readings_local_daily"),
@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, sf, module, name):
 
 
 @pytest.mark.parametrize("module,name", [(districts, "district_profile"), (wellbeing, "country_stats"),
+                                         (wellbeing, "wellbeing_gaps"), (transitions, "policy_gradient"), (districts, "district_random_split"),
                                          (readings, "readings_merge"), (transitions, "episode_returns"),
                                          (passengers, "passenger_imputed"), (digits, "digit_ingest")])
 def test_odd_tables(spark, data_dir, module, name):
