@@ -80,6 +80,27 @@ def lag_frames(pos_df: DataFrame, series: str, ts: str, value: str, n_back: int,
     return x.withColumn("frame", frame).filter(F.col("_own") == F.col("_chunk")).select(series, ts, "frame")
 
 
+def fading_maximum(pos_df: DataFrame, series: str, value: str, out: str, chunk: int = CHUNK) -> DataFrame:
+    """Add the largest value so far, where each value (0 or more) is halved once for every later row.
+
+    Rows with a null count as rows; ``out`` is null before the first value. A
+    long series is cut into chunks, and each takes over the leading value of
+    the last chunk before it that has one. What is older has faded to zero,
+    which needs chunks of at least 2,200 rows.
+    """
+    if chunk < 2200:
+        raise ValueError("chunks must have at least 2,200 rows")
+    # Of two values, the one with the larger logarithm plus position leads at every later row.
+    lead = F.struct((F.coalesce(F.log2(value), F.lit(-1e9)) + F.pmod("pos", F.lit(chunk))).alias("score"), F.col("pos").alias("at"), F.col(value).alias("top"))
+    x = pos_df.withColumn("_chunk", F.floor(F.col("pos") / chunk)).withColumn("_lead", F.when(F.col(value).isNotNull(), lead))
+    ends = x.groupBy(series, "_chunk").agg(F.max("_lead").alias("_end"))
+    before = Window.partitionBy(series).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(series, "_chunk", F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    so_far = F.max("_lead").over(Window.partitionBy(series, "_chunk").orderBy("pos"))
+    faded = [F.col(f"{c}.top") * F.pow(F.lit(0.5), F.col("pos") - F.col(f"{c}.at")) for c in ("_lead", "_carried")]
+    return x.withColumn("_lead", so_far).join(carried, [series, "_chunk"]).withColumn(out, F.greatest(*faded)).drop("_chunk", "_lead", "_carried")
+
+
 def sliding_windows(pos_df: DataFrame, series: str, ts: str, value: str, width: int, chunk: int = CHUNK) -> DataFrame:
     """Windows of ``width`` values and the same window one step ahead, per start position."""
     x = _with_halo(pos_df.select(series, ts, "pos", value), width, 0, chunk)

@@ -182,6 +182,14 @@ FROM e
 """
 
 
+def readings_disturbance(spark: SparkSession, root: str) -> DataFrame:
+    """How disturbed each sensor has been of late: its largest deviation from its mean, halved with every newer reading."""
+    m = merged(spark, root).select(SERIES, "ts", F.when(F.abs("value") < float("inf"), F.col("value")).alias("value")).cache()
+    usual = m.groupBy(SERIES).agg(F.avg("value").alias("usual"))
+    x = tsr.with_positions(m, SERIES, "ts").join(maybe_broadcast(usual), SERIES).withColumn("deviation", F.abs(F.col("value") - F.col("usual")))
+    return tsr.fading_maximum(x, SERIES, "deviation", "level").select(SERIES, "ts", "deviation", "level")
+
+
 def readings_running(spark: SparkSession, root: str) -> DataFrame:
     """Running count, sum and mean of each series' values in time order."""
     m = merged(spark, root).select(SERIES, "ts", "value")
