@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.core.keyed import uniform, uniform_sql
 from quarry.core.moments import fold_batches, group_means, scatter_summary, within_scatter
-from quarry.core.neighbours import nearest
+from quarry.core.neighbours import _count_and_dtype, nearest, packed
 from quarry.core.position import position_within, prefix_sums
 from quarry.core.quantiles import exact_quantiles
 from quarry.operators.split import id_hash_byte, largest_remainder_quotas, stratified_split
@@ -105,6 +105,33 @@ def test_nearest_matches_brute_force(spark):
         assert sub["cid"].tolist() == want
 
 
+def test_nearest_rules_pairs_out_without_losing_any(spark):
+    """Clustered images in several blocks, with copies and ties, against every pair compared in full."""
+    rng = np.random.default_rng(8)
+    centres = rng.integers(0, 200, size=(12, 40))
+    x = np.clip(centres[rng.integers(0, 12, 3000)] + rng.integers(-9, 10, size=(3000, 40)), 0, 255)
+    x[100:130] = x[7]
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(3000), "v": x.tolist()}), "id long, v array<int>").repartition(3)
+    names = dict(query_id="id", query_vec="v", corpus_id="id", corpus_vec="v", exclude_same_id=True, block_rows=300)
+    squares = (x * x).sum(1)
+    for metric in ("euclidean", "cosine"):
+        got = nearest(df, df, 4, metric=metric, **names).toPandas().sort_values(["qid", "rank"])
+        dots = (x @ x.T).astype(float)
+        key = squares[:, None] + squares - 2 * dots if metric == "euclidean" else -dots / (np.sqrt(squares)[:, None] * np.sqrt(squares))
+        np.fill_diagonal(key, np.inf)
+        assert got["cid"].to_numpy().reshape(3000, 4).tolist() == np.argsort(key, axis=1, kind="stable")[:, :4].tolist()
+
+
+def test_vectors_travel_in_the_smallest_exact_type(spark):
+    """Copies of the vectors fill the disk in a large search: a pixel takes one byte of them, not eight."""
+    df = spark.createDataFrame([([0, 255, 3],), ([1, 2, 4],)], "v array<int>")
+    assert _count_and_dtype(df, "v") == (2, "u1")
+    assert [bytes(r[0]) for r in df.select(packed("v", "u1")).collect()] == [bytes([0, 255, 3]), bytes([1, 2, 4])]
+    assert _count_and_dtype(spark.createDataFrame([([0.0, 256.0],)], "v array<double>"), "v") == (1, "u2")
+    for odd in ([0.5], [-1.0], [float("nan")], [None]):
+        assert _count_and_dtype(spark.createDataFrame([(odd,)], "v array<double>"), "v") == (1, "f8")
+
+
 def test_cosine_nearest_excludes_self(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(30, 4))
