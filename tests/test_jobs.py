@@ -213,3 +213,11 @@ def test_price_tree_splits_are_the_best(spark, tiny):
             assert np.isclose(spread(y[left]) + spread(y[~left]), least)
             parts |= {2 * node + 1: part[left], 2 * node + 2: part[~left]}
     assert len(tree) > 7 and sorted(parts) == tree.index.tolist()
+
+
+def test_large_sets_of_scans_are_cut_into_partitions_that_a_task_can_hold(spark, sf, monkeypatch):
+    monkeypatch.setattr(digit_models, "ROWS_PER_PARTITION", 40)
+    folds = digit_models._folds(spark, sf)
+    sizes = [r["count"] for r in folds.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 80
+    assert sum(sizes) == digits.images(spark, sf).count()
