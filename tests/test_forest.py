@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.core.session import job_path
 from quarry.operators import forest
+from quarry.plans import records
 from quarry.plans.record_forest import small_forest
 from quarry.plans.records import labelled_records
 
@@ -53,3 +56,23 @@ def test_votes_on_records(spark, data_dir):
     assert np.isclose(report["vote"], (found["predicted"] == found["target"]).mean()) and 0.5 < report["trees"] <= 1
     sizes = spark.read.parquet(job_path(spark, "record_small_forest", "draws")).groupBy("draw").count()
     assert {r["count"] for r in sizes.collect()} == {50}
+
+
+def test_tree_tuning_counts_records_once_for_all_sizes(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    lines = [("a.csv", i + 2, f"{x:.4f},{y:.4f},{int((x > 0) != (y > 0.5))}", dt.datetime(2024, 1, 1)) for i, (x, y) in enumerate(draw.normal(size=(900, 2)))]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string, arrived_at timestamp").write.parquet(str(tmp_path / "record_lines.parquet"))
+    spark.sparkContext.setJobGroup("tree-tuning", "")
+    best = records.record_tree_tuning(spark, str(tmp_path)).first()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("tree-tuning")
+    spark.sparkContext.setJobGroup("others", "")
+    assert len(jobs) < 30
+    assert best.test_accuracy > 0.9 and best.cv_accuracy > 0.9
+
+
+def test_every_size_of_a_tree_is_scored():
+    bins = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
+    fit = np.array([[9, 0], [0, 4], [0, 5], [0, 6]])
+    nodes, right = records.grow_on_cells(bins, fit, fit, min_split=2, max_leaves=5)
+    assert right.tolist() == [0, 15, 20, 24, 24, 24]
+    assert [n["split"] for n in nodes if n["split"]] == [(0, 0), (1, 0)]
