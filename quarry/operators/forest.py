@@ -37,20 +37,26 @@ def exact_draws(rows: DataFrame, keys: list[str], n_draws: int, size: int, seed:
     salts = _mixed(np.arange(1, n_draws + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, limit = None, np.full(n_draws, np.iinfo(np.int64).max)
+        held, n_new, limit = [], 0, np.full(n_draws, np.iinfo(np.int64).max)
+
+        def smallest_held() -> pd.DataFrame:
+            kept = pd.concat(held).sort_values(["draw", "_order"])
+            return kept[kept.groupby("draw").cumcount() < size]
+
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.iloc[first : first + ROWS_AT_ONCE]
                 order = (_mixed(part["_key"].to_numpy().astype(np.uint64)[:, None] ^ salts) >> np.uint64(1)).astype(np.int64)
                 row, draw = np.nonzero(order < limit)
-                new = part.iloc[row].assign(draw=draw.astype(np.int32), _order=order[row, draw])
-                held = (new if held is None else pd.concat([held, new])).sort_values(["draw", "_order"])
-                held = held[held.groupby("draw").cumcount() < size]
-                full = held.groupby("draw")["_order"].agg(["size", "max"])
-                full = full[full["size"] == size]
-                limit[full.index] = full["max"]
-        if held is not None:
-            yield held
+                held.append(part.iloc[row].assign(draw=draw.astype(np.int32), _order=order[row, draw]))
+                n_new += len(row)
+                if n_new > n_draws * size:  # sorting then costs no more than finding the rows did
+                    held, n_new = [smallest_held()], 0
+                    full = held[0].groupby("draw")["_order"].agg(["size", "max"])
+                    full = full[full["size"] == size]
+                    limit[full.index] = full["max"]
+        if held:
+            yield smallest_held()
 
     keyed = rows.withColumn("_key", F.xxhash64(F.lit(seed), *keys))
     schema = StructType([*keyed.schema.fields]).add("draw", IntegerType()).add("_order", LongType())
