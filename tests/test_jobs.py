@@ -221,3 +221,21 @@ def test_large_sets_of_scans_are_cut_into_partitions_that_a_task_can_hold(spark,
     sizes = [r["count"] for r in folds.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 1 and max(sizes) < 80
     assert sum(sizes) == digits.images(spark, sf).count()
+
+
+def test_streams_of_readings_go_on_where_they_stopped(spark, tmp_path):
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    arrivals = [
+        [(1, at(10, 5), 1.0, "UTC", at(10, 10)), (2, at(10, 0), 7.0, "UTC", at(10, 10))],
+        [(1, at(10, 6), 3.0, "UTC", at(10, 10)), (1, at(5, 0), 9.0, "UTC", at(10, 10)), (1, at(11, 0), -9999.0, "UTC", at(11, 5))],
+        [(1, at(10, 5), 5.0, "UTC", at(12, 59))],
+        [(1, at(10, 5), 100.0, "UTC", at(13, 1))],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, jobs.READING_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
+        means = jobs.hourly_means(spark, str(tmp_path / "source"), str(tmp_path / "hourly"))
+        latest = jobs.latest_readings(spark, str(tmp_path / "source"), str(tmp_path / "latest"), n=2)
+    assert sorted(map(tuple, means.collect())) == [(1, at(10, 0), 2, 4.0), (1, at(11, 0), 0, None), (2, at(10, 0), 1, 7.0)]
+    late = spark.read.parquet(str(tmp_path / "hourly/late_rows")).select("series_id", "hour", "late_rows").collect()
+    assert sorted(map(tuple, late)) == [(1, at(5, 0), 1), (1, at(10, 0), 1)]
+    assert sorted(map(tuple, latest.collect())) == [(1, 1, at(11, 0), None), (1, 2, at(10, 6), 3.0), (2, 1, at(10, 0), 7.0)]
