@@ -22,6 +22,9 @@ from . import words
 # Distinct words whose token ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 200_000
 
+# Bytes of text that are tokenised together.
+CHUNK_BYTES = 1 << 18
+
 # Byte classes: 0 white space, 1 letters, 2 digits, 3 punctuation, 4 bytes that are never cut from their neighbours.
 _CLASS = np.full(256, 4, dtype=np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 0
@@ -49,15 +52,15 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known, self.slots = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int32)  # sorted hashes of words, and where their ids are
         self.ids, self.starts = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
 
-    def learn(self, hashes: list[int], spans: list[bytes]) -> None:
+    def learn(self, hashes: np.ndarray, spans: list[bytes]) -> None:
         """Encode new words: plain ones many at a time, told apart by the tokens that end a word."""
         plain, others = [], []
-        for h, raw in zip(hashes, spans):
+        for k, raw in enumerate(spans):
             text = raw.decode("utf-8", "surrogatepass")
-            (plain if unicodedata.normalize("NFC", text).lower().isalpha() else others).append((h, text))
+            (plain if unicodedata.normalize("NFC", text).lower().isalpha() else others).append((k, text))
         parts, sizes = [self.ids], [np.diff(self.starts)]
         for i in range(0, len(plain), 1000):
             ids = np.array(self.encode(" ".join(text for _, text in plain[i : i + 1000])), dtype=np.uint32)
@@ -66,8 +69,10 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast([text.encode("utf-8", "replace").decode() for _, text in others], add_special_tokens=False)
         parts += [np.array(e.ids, dtype=np.uint32) for e in encoded]
         sizes.append(np.array([len(e.ids) for e in encoded], dtype=np.int64))
-        first = len(self.slots)
-        self.slots.update((h, first + k) for k, (h, _) in enumerate(plain + others))
+        slots = np.empty(len(hashes), dtype=np.int32)
+        slots[[k for k, _ in plain + others]] = len(self.slots) + np.arange(len(hashes))
+        places = np.searchsorted(self.known, hashes)
+        self.known, self.slots = np.insert(self.known, places, hashes), np.insert(self.slots, places, slots)
         self.ids = np.concatenate(parts)
         self.starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
 
@@ -89,11 +94,10 @@ class WordTokenizer:
         hashes, first, which = np.unique(words.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.slots) > REMEMBERED_WORDS:
             self.forget()
-        keys = hashes.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.slots]
-        if new:
-            self.learn([keys[k] for k in new], [data[starts[first[k]] : ends[first[k]]].tobytes() for k in new])
-        slots = np.fromiter((self.slots[h] for h in keys), dtype=np.int64, count=len(keys))[which]
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            self.learn(hashes[new], [data[starts[k] : ends[k]].tobytes() for k in first[new]])
+        slots = self.slots[np.searchsorted(self.known, hashes)][which]
         sizes = self.starts[slots + 1] - self.starts[slots]
         until = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[slots] - until[:-1], sizes) + np.arange(until[-1])]
@@ -116,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
-            for first, raws in words.chunks(batch["text"]):
+            for first, raws in words.chunks(batch["text"], CHUNK_BYTES):
                 out = []
                 for doc_id, ids in zip(batch["id"].iloc[first : first + len(raws)], tokenizer(raws)):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
