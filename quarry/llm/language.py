@@ -113,4 +113,5 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         parts = [shared.value.predict(texts.iloc[i : i + 256].tolist()) for i in range(0, len(texts), 256)]
         return pd.DataFrame({"lang": [x for names, _ in parts for x in names], "score": np.concatenate([s for _, s in parts] or [[]])})
 
-    return docs.withColumn("found", identify("text"))
+    # Spark moves filters on deterministic columns below them, and would identify every text twice.
+    return docs.withColumn("found", identify.asNondeterministic()("text"))

@@ -14,11 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .lines import SPACES
 
+_RECIPE = pa.schema([("source_no", pa.int32()), ("source", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("whole", pa.int32()), ("n_blocks", pa.int64())])
+
 
 def targets_of(sizes: dict[str | None, int], weights: dict[str | None, float], total: float, most: float) -> dict[str | None, float]:
     """Share ``total`` by ``weights``; a source gets at most ``most`` times its size and the rest is shared anew."""
@@ -77,9 +80,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
     weights = dict(zip(names, weigh(names)))
     targets = targets_of(totals, weights, share * sum(totals.values()), most)
-    recipe = spark.createDataFrame(
-        [(k, s, totals[s], float(targets[s]), int(targets[s] // totals[s]) if totals[s] else 0, max(1, math.ceil(totals[s] / block_words))) for k, s in enumerate(names)],
-        "source_no int, source string, source_size long, target double, whole int, n_blocks long")
+    recipe = [(k, s, totals[s], float(targets[s]), int(targets[s] // totals[s]) if totals[s] else 0, max(1, math.ceil(totals[s] / block_words))) for k, s in enumerate(names)]
+    # As an Arrow table, it reaches Spark without more Python processes on the executors.
+    recipe = spark.createDataFrame(pa.table([pa.array([r[i] for r in recipe], kind) for i, kind in enumerate(_RECIPE.types)], schema=_RECIPE))
 
     placed = (sized.join(F.broadcast(recipe), F.col("row.source").eqNullSafe(F.col("source")))
               .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "row.doc_id"), "n_blocks")))

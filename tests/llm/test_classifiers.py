@@ -32,6 +32,13 @@ def test_language_of_odd_texts(spark, odd_docs):
     assert {tuple(r["found"]) for r in language.with_language(odd_docs, unlearned).collect()} == {("und", 0.0)}
 
 
+def test_filters_on_the_language_do_not_identify_texts_twice(spark, odd_docs):
+    model = language.LanguageModel(["en"], np.ones((language.N_FEATURES, 1), dtype=np.float32))
+    found = language.with_language(odd_docs, model).where("found.lang != 'und'").select("doc_id", "found.lang")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == sum(any(c.isalpha() for c in r["text"] or "") for r in odd_docs.collect())
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality").toPandas()
