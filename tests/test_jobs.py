@@ -55,6 +55,22 @@ def test_training_stops_by_the_lowest_loss(spark):
     assert len(history) == history.epoch.iloc[history.valid_loss.argmin()] + 4
 
 
+def test_training_ends_once_the_loss_is_zero(spark):
+    draw = np.random.default_rng(0)
+    rows = [((3.0 * side + draw.normal(size=4) / 10).tolist(), int(side > 0)) for side in draw.choice([-1, 1], 300)]
+    data = spark.createDataFrame(rows, "x array<double>, y int").coalesce(1)
+    history = neural.train(spark, neural.DenseNet([4, 8, 2]), data, data.limit(100), fresh_path(spark, "test-net"), patience=10, lr=0.02).toPandas()
+    assert history.valid_loss.min() == 0 and len(history) == history.epoch[history.valid_loss == 0].min() + 10 < 200
+
+
+def test_rows_to_restore_are_packed_once(spark):
+    rows = spark.createDataFrame([([0.25 * k, 1.0], k % 2 == 0) for k in range(6)], "x array<double>, fit boolean").withColumn("y", F.col("x")).coalesce(1)
+    blocks = neural._blocks(rows, "reconstruct").toPandas()
+    assert sorted(blocks.n) == [3, 3] and set(blocks.y) == {b""}
+    x, y = neural._unblocked(blocks[blocks.fit], "reconstruct")
+    assert x.tolist() == y.tolist() == [[0.0, 1.0], [0.5, 1.0], [1.0, 1.0]]
+
+
 def test_merging_partials_does_not_depend_on_their_number(spark, monkeypatch):
     from quarry.core import moments
     rows = spark.range(0, 40, 1, 20).select(F.lit(0).alias("k"), F.spark_partition_id().alias("part"), F.col("id").alias("v")).dropDuplicates(["part"])
