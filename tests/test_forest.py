@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.core.session import job_path
 from quarry.operators import forest
 from quarry.plans import records
+from quarry.plans.housing import for_forests
 from quarry.plans.record_forest import small_forest
 from quarry.plans.records import labelled_records
 
@@ -76,3 +77,11 @@ def test_every_size_of_a_tree_is_scored():
     nodes, right = records.grow_on_cells(bins, fit, fit, min_split=2, max_leaves=5)
     assert right.tolist() == [0, 15, 20, 24, 24, 24]
     assert [n["split"] for n in nodes if n["split"]] == [(0, 0), (1, 0)]
+
+
+def test_forests_learn_from_few_partitions_of_all_rows(spark):
+    rows = spark.range(0, 900, numPartitions=90).withColumnRenamed("id", "district_id")
+    held = for_forests(rows)
+    assert held.rdd.getNumPartitions() == 1
+    assert held.distinct().count() == 900
+    assert for_forests(rows.limit(0)).count() == 0
